@@ -387,9 +387,8 @@ def _mix_columns(df: DataFrame) -> DataFrame:
     return df.select("unit", "category", "segment", "level", "share", "numerator", "denominator")
 
 
-def segment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Segment shares per series with hierarchical fallback, merged into current and per-run tables."""
-    ctx = Context(spark, folder)
+def store_mix(ctx: Context) -> DataFrame:
+    """Upsert the mix into the current table and replace the run's per-run copy; returns the stored rows."""
     rows = ctx.mix.withColumn("asof_period", F.lit(ctx.asof.period)).withColumn(
         "row_hash", F.md5(F.concat_ws("|", "unit", "category", "segment", "level",
                                       F.col("share").cast("string"))))
@@ -398,7 +397,12 @@ def segment_mix(spark: SparkSession, folder: str) -> DataFrame:
                          "computed_at", ctx.now)
     sinks.replace_slice(rows.withColumn("computed_at", F.lit(ctx.now).cast("timestamp_ntz")),
                         ctx.path("mix_by_run"), {"run_id": ctx.run_id})
-    return _mix_columns(sinks.read_slice(spark, ctx.path("mix_by_run"), {"run_id": ctx.run_id}))
+    return sinks.read_slice(ctx.spark, ctx.path("mix_by_run"), {"run_id": ctx.run_id})
+
+
+def segment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment shares per series with hierarchical fallback, merged into current and per-run tables."""
+    return _mix_columns(store_mix(Context(spark, folder)))
 
 
 def _mix_sql(segment_filter: str = "") -> str:
