@@ -111,6 +111,7 @@ def segment_shares(base: DataFrame, choice: DataFrame, segments: Sequence[str] |
 
 def segment_mix(cube: DataFrame, eligible: DataFrame, asof_seq: int, lookback: int = 12,
                 min_nonzero: float = 3, segments: Sequence[str] | None = None) -> DataFrame:
-    base = mix_base(cube, eligible, asof_seq, lookback)
+    # The lookback base feeds every level and the segment list; materialise it once.
+    base = mix_base(cube, eligible, asof_seq, lookback).checkpoint(eager=True)
     choice = mix_level_choice(base, mix_level_stats(base), min_nonzero)
     return segment_shares(base, choice, segments)

@@ -75,8 +75,13 @@ class Context:
 
     @cached_property
     def cube(self) -> DataFrame:
-        """The one monthly aggregate of the facts that all preparation stages read."""
-        return facts.monthly_cube(self.facts, self.months)
+        """The one monthly aggregate of the facts that all preparation stages read.
+
+        It is checkpointed into the shared folder: the fact scan runs once per job,
+        and later stages restart from the stored aggregate if an executor is lost.
+        """
+        self.warehouse  # registers the shared folder as the checkpoint folder
+        return facts.monthly_cube(self.facts, self.months).checkpoint(eager=True)
 
     @cached_property
     def unit_monthly(self) -> DataFrame:
@@ -93,7 +98,7 @@ class Context:
     @cached_property
     def eligibility(self) -> DataFrame:
         return eligibility.evaluate_eligibility(self.lookback_stats, self.exclusions, self.settings, self.asof,
-                                                self.run_id, self.now)
+                                                self.run_id, self.now).checkpoint(eager=True)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -129,6 +134,14 @@ class Context:
     def predictions(self) -> DataFrame:
         return self.tables.backtest_predictions
 
+    @cached_property
+    def errors(self) -> DataFrame:
+        """Per-row backtest errors of registered runs, materialised once for selection and scoring."""
+        from monthcast.operators.metrics import prediction_errors
+
+        self.warehouse  # registers the shared folder as the checkpoint folder
+        return prediction_errors(self.predictions, self.model_runs).checkpoint(eager=True)
+
     def model_run_of_asof(self, asof_period: int | None = None) -> str:
         """The monthly run id whose model runs are for the as-of month (latest start wins)."""
         period = asof_period or self.asof.period

@@ -308,7 +308,7 @@ FROM backtest_predictions WHERE y_true IS NOT NULL
 # -- metrics over the prediction history ---------------------------------------------------------
 
 def _errors(ctx: Context) -> DataFrame:
-    return metrics.prediction_errors(ctx.predictions, ctx.model_runs)
+    return ctx.errors
 
 
 def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
