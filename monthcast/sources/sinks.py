@@ -176,3 +176,34 @@ def append_aligned(df: DataFrame, path: str) -> None:
 def write_once(df: DataFrame, path: str) -> None:
     """Create a table that must not exist yet (immutable snapshots and backups)."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or slice folder has been written."""
+    return _exists(spark, path)
+
+
+def read_stamped(spark: SparkSession, path: str, ddl: str, stamp: str | None = None) -> DataFrame | None:
+    """Live rows of a table partitioned by a text ``stamp``, read with its declared schema.
+
+    The schema keeps stamps as text (partition discovery would read ``20260210``
+    as a number); ``stamp`` selects one partition, pruned at the scan.
+    """
+    if not _exists(spark, path):
+        return None
+    df = spark.read.schema(f"{ddl}, {LIVE} boolean, stamp string").parquet(path)
+    if stamp is not None:
+        df = df.filter(F.col("stamp") == F.lit(stamp))
+    return df.filter(F.col(LIVE)).drop(LIVE)
+
+
+def write_stamp_once(df: DataFrame, path: str, stamp: str) -> None:
+    """Write one stamp of a stamped table; an existing stamp is an error, never overwritten."""
+    body = df.drop("stamp") if "stamp" in df.columns else df
+    write_once(body.withColumn(LIVE, F.lit(True)), f"{path}/stamp={stamp}")
+
+
+def clear_stamp(df_like: DataFrame, path: str, stamp: str) -> None:
+    """Empty one stamp of a stamped table in place (its marker remains, so the stamp stays used)."""
+    body = df_like.drop("stamp") if "stamp" in df_like.columns else df_like
+    replace_slice(body.limit(0), path, {"stamp": stamp})
