@@ -1,0 +1,129 @@
+"""Small regression trees, bagged forests and boosted trees for one series inside a Spark task.
+
+Per-series models are fitted in ``groupBy(series).applyInPandas``: Spark shuffles
+the rows of a series into one group and fits many series in parallel.  A series
+holds one row per anchor month (and horizon), so a group is bounded by the
+history window, not by the fact volume; that is why plain NumPy suffices here.
+MLlib's tree learners fit one model per distributed DataFrame and would need a
+driver loop over thousands of series instead.
+
+Split search is vectorised over features: a node sorts its rows per column in
+one call, and the squared-error gain of every cut point of every column comes
+from cumulative sums.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _best_split(x: np.ndarray, y: np.ndarray, feats: np.ndarray, min_leaf: int):
+    """Best (feature, threshold, gain) over the columns ``feats`` of a node's rows, or None.
+
+    All candidate features are scored at once: the node's rows are sorted per
+    column and the squared error of every cut comes from cumulative sums.
+    """
+    n = len(y)
+    xf = x[:, feats]
+    order = np.argsort(xf, axis=0, kind="stable")
+    xs = np.take_along_axis(xf, order, axis=0)
+    ys = y[order]
+    csum, csq = np.cumsum(ys, axis=0)[:-1], np.cumsum(ys * ys, axis=0)[:-1]
+    total, total_sq = float(y.sum()), float((y * y).sum())
+    left_n = np.arange(1, n, dtype=float)[:, None]
+    sse = (csq - csum ** 2 / left_n) + ((total_sq - csq) - (total - csum) ** 2 / (n - left_n))
+    valid = (xs[:-1] != xs[1:]) & (left_n >= min_leaf) & (n - left_n >= min_leaf)
+    if not valid.any():
+        return None
+    sse = np.where(valid, sse, np.inf)
+    i, k = np.unravel_index(int(np.argmin(sse)), sse.shape)
+    parent_sse = total_sq - total * total / n
+    return int(feats[k]), (xs[i, k] + xs[i + 1, k]) / 2.0, parent_sse - float(sse[i, k])
+
+
+def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int, min_leaf: int, rng: np.random.Generator,
+             n_feats: int | None = None, gains: np.ndarray | None = None):
+    """A squared-error regression tree as nested tuples ``(feature, threshold, left, right)`` or a leaf value.
+
+    ``n_feats`` features are drawn per split (all when None).  The squared-error
+    reduction of every split is added to ``gains`` per feature when given.
+    """
+    p = x.shape[1]
+    n_feats = n_feats or p
+    every = np.arange(p)
+
+    def grow(xn: np.ndarray, yn: np.ndarray, depth: int):
+        if depth >= max_depth or len(yn) < 2 * min_leaf or np.all(yn == yn[0]):
+            return float(yn.mean())
+        feats = np.sort(rng.choice(p, size=n_feats, replace=False)) if n_feats < p else every
+        split = _best_split(xn, yn, feats, min_leaf)
+        if split is None:
+            return float(yn.mean())
+        j, thr, gain = split
+        if gains is not None:
+            gains[j] += gain
+        left = xn[:, j] <= thr
+        return j, thr, grow(xn[left], yn[left], depth + 1), grow(xn[~left], yn[~left], depth + 1)
+
+    return grow(x, y, 0)
+
+
+def predict_tree(node, x: np.ndarray) -> np.ndarray:
+    if not isinstance(node, tuple):
+        return np.full(len(x), node)
+    j, thr, lo, hi = node
+    out = np.empty(len(x))
+    left = x[:, j] <= thr
+    out[left] = predict_tree(lo, x[left])
+    out[~left] = predict_tree(hi, x[~left])
+    return out
+
+
+def fit_forest(x: np.ndarray, y: np.ndarray, trees: int = 50, max_depth: int = 5, min_leaf: int = 5,
+               seed: int = 42) -> list:
+    """Bagged regression trees: bootstrap rows, a third of the features tried per split."""
+    rng = np.random.default_rng(seed)
+    n_feats = max(1, x.shape[1] // 3)
+    forest = []
+    for _ in range(trees):
+        idx = rng.integers(0, len(y), len(y))
+        forest.append(fit_tree(x[idx], y[idx], max_depth, min_leaf, rng, n_feats))
+    return forest
+
+
+def predict_forest(forest: list, x: np.ndarray) -> np.ndarray:
+    return np.mean([predict_tree(t, x) for t in forest], axis=0)
+
+
+def fit_boosted(x: np.ndarray, y: np.ndarray, n_estimators: int = 50, learning_rate: float = 0.1,
+                max_depth: int = 3, min_leaf: int = 5, subsample: float = 1.0, seed: int = 42):
+    """Gradient-boosted regression trees on squared error: (base, rate, trees, gain per feature)."""
+    rng = np.random.default_rng(seed)
+    base = float(y.mean())
+    pred = np.full(len(y), base)
+    gains = np.zeros(x.shape[1])
+    trees = []
+    for _ in range(n_estimators):
+        resid = y - pred
+        if subsample < 1.0:
+            size = min(len(y), max(2 * min_leaf, int(round(subsample * len(y)))))
+            idx = np.sort(rng.choice(len(y), size=size, replace=False))
+        else:
+            idx = np.arange(len(y))
+        tree = fit_tree(x[idx], resid[idx], max_depth, min_leaf, rng, gains=gains)
+        trees.append(tree)
+        pred = pred + learning_rate * predict_tree(tree, x)
+    return base, learning_rate, trees, gains
+
+
+def predict_boosted(model, x: np.ndarray) -> np.ndarray:
+    base, rate, trees, _ = model
+    out = np.full(len(x), base)
+    for t in trees:
+        out += rate * predict_tree(t, x)
+    return out
+
+
+def r2(y: np.ndarray, p: np.ndarray) -> float:
+    ss = float(((y - y.mean()) ** 2).sum())
+    return 1.0 - float(((y - p) ** 2).sum()) / ss if ss > 0 else 0.0

@@ -125,6 +125,12 @@ class Context:
         panel = series.series_panel(self.cube, self.asof.seq, HISTORY, HORIZON)
         return training_set(panel, self.eligible, self.months, self.asof.seq, HORIZON, self.now)
 
+    @cached_property
+    def stored_training(self) -> DataFrame:
+        """The training set materialised in the shared folder, for jobs that read it several times."""
+        self.warehouse  # registers the shared folder as the checkpoint folder
+        return self.training.checkpoint(eager=True)
+
     # -- given model records ----------------------------------------------------
     @cached_property
     def model_runs(self) -> DataFrame:
