@@ -73,8 +73,10 @@ class Tables:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local session, as in tests), a fresh folder is
-    made and registered, so that ``checkpoint()`` and the engine's own tables work.
+    When a local session (as in tests) names none, a fresh folder is made and
+    registered, so that ``checkpoint()`` and the engine's own tables work; a
+    cluster session without one is an error, since a machine-local folder would
+    not survive the loss of an executor.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None)
@@ -83,6 +85,8 @@ def shared_folder(spark: SparkSession) -> str:
         # setCheckpointDir(base) registers "<base>/<uuid>"; the tables go beside it.
         folder = current.rstrip("/").rsplit("/", 1)[0]
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
         folder = tempfile.mkdtemp(prefix="monthcast-")
     if current is None:
         sc.setCheckpointDir(folder)
