@@ -185,3 +185,26 @@ def budget_backtest(preds: DataFrame, budget: DataFrame, model_run_id: str) -> D
 
 def selected(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
+
+
+def forecast_revisions(forecasts: DataFrame, latest_run: str, previous_run: str) -> DataFrame:
+    """Per series and target month: the previous and the latest run's forecast, the change and its status.
+
+    A series-month present in only one run is ``NEW`` (latest only) or
+    ``DROPPED`` (previous only); ``pct_change`` is over the previous absolute
+    forecast and NULL when that is zero or missing.
+    """
+    key = ["unit_code", "category", "target_period"]
+
+    def run(rid: str, name: str) -> DataFrame:
+        return forecasts.filter(F.col("forecast_run_id") == rid).groupBy(*key).agg(
+            F.sum("forecast").cast(MONEY).alias(name))
+
+    j = run(previous_run, "previous").join(run(latest_run, "latest"), key, "full_outer")
+    change = (F.col("latest") - F.col("previous")).cast(MONEY)
+    status = (F.when(F.col("previous").isNull(), "NEW").when(F.col("latest").isNull(), "DROPPED")
+              .otherwise("BOTH"))
+    return j.select(*key, F.lit(previous_run).alias("previous_run"), F.lit(latest_run).alias("latest_run"),
+                    "previous", "latest", change.alias("change"),
+                    F.try_divide(change.cast("double"), F.abs(F.col("previous").cast("double"))).alias("pct_change"),
+                    status.alias("status"))

@@ -158,6 +158,13 @@ class Context:
             raise ValueError(f"no registered model runs for as-of {period}")
         return rows[0]["run_id"]
 
+    def recent_forecast_runs(self, n: int) -> list[str]:
+        """Ids of the ``n`` most recently published forecast runs, newest first."""
+        rows = (self.tables.published_forecast.groupBy("forecast_run_id")
+                .agg(F.max("published_at").alias("p"))
+                .orderBy(F.col("p").desc(), F.col("forecast_run_id").desc()).limit(n).collect())
+        return [r["forecast_run_id"] for r in rows]
+
     def latest_forecast_run(self) -> str:
         rows = (self.tables.published_forecast.groupBy("forecast_run_id")
                 .agg(F.max("published_at").alias("p"))

@@ -182,6 +182,43 @@ GROUP BY f.target_period
 """)
 
 
+def forecast_revisions(spark: SparkSession, folder: str, latest_run: str | None = None,
+                       previous_run: str | None = None) -> DataFrame:
+    """How much a re-run moved the forecast: per series and target month, previous against latest run.
+
+    By default the two most recently published forecast runs are compared.
+    """
+    ctx = Context(spark, folder)
+    if latest_run is None or previous_run is None:
+        recent = ctx.recent_forecast_runs(2)
+        if len(recent) < 2:
+            raise ValueError("need two published forecast runs to compare")
+        latest_run, previous_run = latest_run or recent[0], previous_run or recent[1]
+    return reports.forecast_revisions(ctx.tables.published_forecast, latest_run, previous_run)
+
+
+FORECAST_REVISIONS_SQL = """
+WITH runs AS (
+  SELECT forecast_run_id, row_number() OVER (ORDER BY max(published_at) DESC, forecast_run_id DESC) AS r
+  FROM published_forecast GROUP BY forecast_run_id),
+prev AS (
+  SELECT unit_code, category, target_period, CAST(sum(forecast) AS DECIMAL(18,2)) AS previous
+  FROM published_forecast WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 2) GROUP BY ALL),
+last AS (
+  SELECT unit_code, category, target_period, CAST(sum(forecast) AS DECIMAL(18,2)) AS latest
+  FROM published_forecast WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 1) GROUP BY ALL)
+SELECT coalesce(p.unit_code, l.unit_code) AS unit_code, coalesce(p.category, l.category) AS category,
+       coalesce(p.target_period, l.target_period) AS target_period,
+       (SELECT forecast_run_id FROM runs WHERE r = 2) AS previous_run,
+       (SELECT forecast_run_id FROM runs WHERE r = 1) AS latest_run,
+       p.previous, l.latest, CAST(l.latest - p.previous AS DECIMAL(18,2)) AS change,
+       CAST(l.latest - p.previous AS DOUBLE) / nullif(abs(CAST(p.previous AS DOUBLE)), 0) AS pct_change,
+       CASE WHEN p.previous IS NULL THEN 'NEW' WHEN l.latest IS NULL THEN 'DROPPED' ELSE 'BOTH' END AS status
+FROM prev p FULL OUTER JOIN last l
+  ON p.unit_code = l.unit_code AND p.category = l.category AND p.target_period = l.target_period
+"""
+
+
 def forecast_breakdown(spark: SparkSession, folder: str, by: str = "UNIT",
                        forecast_run_id: str | None = None) -> DataFrame:
     """Total forecast and share of the total by unit (top 15), category, or month and category."""

@@ -22,9 +22,28 @@ CASES = [
     ("dimension_values", rep.DIMENSION_VALUES_SQL),
     ("report_slice", rep.REPORT_SLICE_SQL),
     ("budget_backtest", rep.BUDGET_BACKTEST_SQL),
+    ("forecast_revisions", rep.FORECAST_REVISIONS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, sql):
     assert_matches(getattr(rep, name)(spark, sf001), sf001, sql)
+
+
+def test_forecast_revisions_on_odd_rows(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert_matches(rep.forecast_revisions(spark, odd), odd, rep.FORECAST_REVISIONS_SQL)
+
+
+def test_forecast_revisions_statuses(spark, sf001):
+    rows = rep.forecast_revisions(spark, sf001).collect()
+    status = {r["status"] for r in rows}
+    assert status <= {"BOTH", "NEW", "DROPPED"}
+    for r in rows:
+        if r["status"] == "BOTH":
+            assert r["change"] == r["latest"] - r["previous"]
