@@ -167,3 +167,26 @@ def series_health(series: DataFrame, overall_mean_y: float | None) -> DataFrame:
     classes = ["VOLATILE", "STABLE", "MATERIAL", "VOLATILE_AND_MATERIAL"]
     return s.unpivot(["n"], classes, "class", "series").select(
         "class", "series", (safe_div("series", "n") * 100).alias("pct"))
+
+
+def segment_split_accuracy(split: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per customer segment: split backtest forecasts against the segment's actual revenue.
+
+    ``split`` holds one row per series, target month and segment with the split
+    forecast ``forecast_seg``.  Every segment that booked revenue in a forecast
+    series-month counts, also when the mix gave it no share (forecast 0), and a
+    mixed segment without revenue that month counts with actual 0.
+    """
+    key = ["unit_code", "category", "target_seq"]
+    s = split.select(*key, "segment", F.col("forecast_seg").alias("f"))
+    actual = (cube.select(F.col("unit").alias("unit_code"), "category", "segment",
+                          F.col("seq").alias("target_seq"), F.col("net").alias("a"))
+              .join(s.select(*key).distinct(), key, "left_semi"))
+    j = s.join(actual, [*key, "segment"], "full_outer")
+    f, a = F.coalesce("f", F.lit(0)), F.coalesce("a", F.lit(0))
+    return j.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(f).cast(MONEY).alias("forecast"), F.sum(a).cast(MONEY).alias("actual"),
+        F.sum(F.abs(f - a)).cast(MONEY).alias("abs_error"),
+        safe_div(F.sum(F.abs(f - a)), F.sum(F.abs(a))).alias("wape"),
+        safe_div(F.sum(f - a), F.sum(F.abs(a))).alias("bias"))

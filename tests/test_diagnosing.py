@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from monthcast.operators import diagnostics
 from monthcast.plans import diagnosing as dg
 from tests.oracle import assert_matches
 
@@ -29,6 +30,7 @@ CASES = [
     ("forecast_profile", dg.FORECAST_PROFILE_SQL),
     ("latest_run", dg.LATEST_RUN_SQL),
     ("model_run_summary", dg.MODEL_RUN_SUMMARY_SQL),
+    ("segment_backtest_accuracy", dg.SEGMENT_BACKTEST_ACCURACY_SQL),
 ]
 
 
@@ -42,3 +44,18 @@ def test_run_coverage_counts(spark, sf001):
     assert set(rows) == {"ACTUALS", "BUDGET", "MIX", "TRAINING_SET"}
     assert all(r["run_rows"] > 0 and r["current_rows"] >= r["run_rows"] for r in rows.values())
     assert rows["TRAINING_SET"]["horizons"] == 12
+
+
+def test_segment_split_accuracy_counts_unmixed_segments(spark):
+    # Made-up split rows and monthly aggregate: segment C booked revenue but has no share.
+    split = spark.createDataFrame(
+        [("U", "P", 80, "A", 60.0), ("U", "P", 80, "B", 40.0)],
+        "unit_code string, category string, target_seq int, segment string, forecast_seg double")
+    cube = spark.createDataFrame(
+        [("U", "P", "A", 80, 50.0), ("U", "P", "C", 80, 10.0), ("U", "P", "A", 81, 99.0), ("V", "P", "A", 80, 7.0)],
+        "unit string, category string, segment string, seq int, net double")
+    got = {r["segment"]: r for r in diagnostics.segment_split_accuracy(split, cube).collect()}
+    assert set(got) == {"A", "B", "C"}
+    assert float(got["A"]["abs_error"]) == 10.0 and float(got["B"]["actual"]) == 0.0
+    assert float(got["C"]["forecast"]) == 0.0 and got["C"]["wape"] == 1.0
+    assert got["B"]["wape"] is None
