@@ -20,7 +20,7 @@ def share_violations(mix: DataFrame, tol: float = 1e-4, n: int = 25) -> DataFram
 
 def orphan_predictions(preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Prediction rows whose model run is missing from the registry (every row, repeats kept)."""
-    reg = F.broadcast(model_runs.select("model_run_id"))
+    reg = model_runs.select("model_run_id")
     return preds.join(reg, "model_run_id", "left_anti")
 
 

@@ -23,9 +23,11 @@ def distinct_predictions(preds: DataFrame) -> DataFrame:
 def registered(preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Predictions of registered model runs, each row once, with run id and family.
 
-    The registry is a fixed, small table and is broadcast.
+    The registry grows by a few rows per run; the join leaves the choice of a
+    broadcast to Spark's size estimate, so a large registry falls back to a
+    shuffle join.
     """
-    reg = F.broadcast(model_runs.select("model_run_id", "run_id", "family", "candidate", "status"))
+    reg = model_runs.select("model_run_id", "run_id", "family", "candidate", "status")
     return distinct_predictions(preds).join(reg, "model_run_id")
 
 
@@ -101,7 +103,7 @@ def overall_wape(metrics: DataFrame, series_agg: str = "MICRO") -> DataFrame:
 def leaderboard(metrics: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Best run of each candidate by overall pooled WAPE (newest on a tie), best first."""
     w = overall_wape(metrics).filter(F.col("wape").isNotNull())
-    j = w.join(F.broadcast(model_runs.select("model_run_id", "candidate", "family", "started_at")), "model_run_id")
+    j = w.join(model_runs.select("model_run_id", "candidate", "family", "started_at"), "model_run_id")
     rank = Window.partitionBy("candidate").orderBy(F.col("wape").asc(), F.col("started_at").desc(),
                                                    F.col("model_run_id").asc())
     return (j.withColumn("_rn", F.row_number().over(rank)).filter("_rn = 1")
