@@ -170,12 +170,17 @@ def publish(ctx: Context, forecast_run_id: str | None = None) -> dict:
 
 
 def publish_forecast(spark: SparkSession, folder: str, forecast_run_id: str | None = None) -> DataFrame:
-    """Score and publish the monthly forecast run; returns its stored rows."""
+    """Score and publish the monthly forecast run; returns its stored rows.
+
+    The rows are returned as a checkpointed copy of the published slice: a
+    later rerun of the same run id replaces the slice's files, and the copy
+    stays readable.
+    """
     ctx = Context(spark, folder)
     info = publish(ctx, forecast_run_id)
     out = sinks.read_slice(spark, ctx.path("forecast"), {"forecast_run_id": info["forecast_run_id"]})
     return out.select("forecast_run_id", F.col("unit_code").alias("unit"), "category", "horizon", "target_period",
-                      "model_run_id", "family", "forecast", "lo", "hi")
+                      "model_run_id", "family", "forecast", "lo", "hi").checkpoint(eager=True)
 
 
 PUBLISH_FORECAST_SQL = with_ctes(_BASE, """
