@@ -4,10 +4,12 @@ Fact files land in a folder as they are loaded; a Structured Streaming query
 reads them (oldest file first) and, per micro-batch:
 
 1. folds the batch into one revenue delta per (unit, category, period) and
-   stores it as the batch's slice of a delta log (a rerun of the same batch id
-   replaces its slice, so a replay after a failure adds nothing twice);
-2. recomputes the totals of the months the batch touched from the whole delta
-   log and merges them into the actuals table, rewriting only those months'
+   stores it in a delta log partitioned by period and batch id (a rerun of the
+   same batch id overwrites exactly its own partitions, so a replay after a
+   failure adds nothing twice);
+2. recomputes the totals of the months the batch touched from those months'
+   partitions of the log (partition pruning keeps the read to the touched
+   months) and merges them into the actuals table, rewriting only those months'
    partitions and restamping only rows whose hash changed.
 
 A late line therefore updates its month whenever it arrives, and a restart
@@ -49,13 +51,14 @@ def apply_batch(lines: DataFrame, batch_id: int, months: DataFrame, store: str,
     """Fold one micro-batch into the delta log and upsert the months it touched (idempotent per batch id)."""
     spark = lines.sparkSession
     delta_path, actuals_path = f"{store}/deltas", f"{store}/actuals"
-    delta = batch_delta(lines, months).checkpoint(eager=True)
-    sinks.replace_slice(delta, delta_path, {"batch_id": str(batch_id)})
+    delta = batch_delta(lines, months).withColumn("batch_id", F.lit(str(batch_id))).checkpoint(eager=True)
     # The months a batch touches: at most the calendar's length.
     periods = sorted(r[0] for r in delta.select("period").distinct().collect())
     if not periods:
         return
-    deltas = sinks.read_table(spark, delta_path)
+    (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period", "batch_id").parquet(delta_path))
+    deltas = spark.read.parquet(delta_path).filter(F.col("period").isin(periods))
     source = _totals(deltas, months, periods)
     current = sinks.read_table(spark, actuals_path)
     target = current.filter(F.col("period").isin(periods)) if current is not None else None
