@@ -14,10 +14,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.columns import MONEY, signed_exp, signed_log, signed_log10
+from monthcast.functions.columns import signed_exp, signed_log, signed_log10
 from monthcast.operators import backtest as bt
 from monthcast.operators import features, metrics
-from monthcast.plans.context import NOW, Context
+from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
 from monthcast.sources import sinks
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.columns import MONEY
 from monthcast.operators import calendar, eligibility, facts, settings
 from monthcast.plans.context import HISTORY, NOW, Context
 from monthcast.plans.sql_common import with_ctes

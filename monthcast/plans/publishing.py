@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import metrics, scoring
 from monthcast.plans import modelling, preparation
-from monthcast.plans.context import HORIZON, NOW, Context
+from monthcast.plans.context import HORIZON, Context
 from monthcast.plans.sql_common import with_ctes
 from monthcast.sources import sinks
 

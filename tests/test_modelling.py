@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from monthcast.plans import modelling as mdl
 from tests.oracle import assert_matches
