@@ -192,12 +192,13 @@ def forecast_revisions(forecasts: DataFrame, latest_run: str, previous_run: str)
 
     A series-month present in only one run is ``NEW`` (latest only) or
     ``DROPPED`` (previous only); ``pct_change`` is over the previous absolute
-    forecast and NULL when that is zero or missing.
+    forecast and NULL when that is zero or missing.  An exact copy of a
+    published row counts once.
     """
     key = ["unit_code", "category", "target_period"]
 
     def run(rid: str, name: str) -> DataFrame:
-        return forecasts.filter(F.col("forecast_run_id") == rid).groupBy(*key).agg(
+        return forecasts.filter(F.col("forecast_run_id") == rid).distinct().groupBy(*key).agg(
             F.sum("forecast").cast(MONEY).alias(name))
 
     j = run(previous_run, "previous").join(run(latest_run, "latest"), key, "full_outer")

@@ -198,15 +198,16 @@ def forecast_revisions(spark: SparkSession, folder: str, latest_run: str | None
 
 
 FORECAST_REVISIONS_SQL = """
-WITH runs AS (
+WITH pf AS (SELECT DISTINCT * FROM published_forecast),
+runs AS (
   SELECT forecast_run_id, row_number() OVER (ORDER BY max(published_at) DESC, forecast_run_id DESC) AS r
-  FROM published_forecast GROUP BY forecast_run_id),
+  FROM pf GROUP BY forecast_run_id),
 prev AS (
   SELECT unit_code, category, target_period, CAST(sum(forecast) AS DECIMAL(18,2)) AS previous
-  FROM published_forecast WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 2) GROUP BY ALL),
+  FROM pf WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 2) GROUP BY ALL),
 last AS (
   SELECT unit_code, category, target_period, CAST(sum(forecast) AS DECIMAL(18,2)) AS latest
-  FROM published_forecast WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 1) GROUP BY ALL)
+  FROM pf WHERE forecast_run_id = (SELECT forecast_run_id FROM runs WHERE r = 1) GROUP BY ALL)
 SELECT coalesce(p.unit_code, l.unit_code) AS unit_code, coalesce(p.category, l.category) AS category,
        coalesce(p.target_period, l.target_period) AS target_period,
        (SELECT forecast_run_id FROM runs WHERE r = 2) AS previous_run,

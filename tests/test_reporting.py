@@ -47,3 +47,20 @@ def test_forecast_revisions_statuses(spark, sf001):
     for r in rows:
         if r["status"] == "BOTH":
             assert r["change"] == r["latest"] - r["previous"]
+
+
+def test_forecast_revisions_count_a_copied_row_once(spark):
+    from decimal import Decimal
+
+    from monthcast.operators import reports
+
+    # Made-up published rows: run r2 repeats one row exactly and adds a new series-month.
+    rows = [("r1", "U", "P", 202601, Decimal("100.00")), ("r1", "U", "P", 202602, Decimal("50.00")),
+            ("r2", "U", "P", 202601, Decimal("120.00")), ("r2", "U", "P", 202601, Decimal("120.00")),
+            ("r2", "V", "P", 202601, Decimal("7.00"))]
+    fc = spark.createDataFrame(rows, "forecast_run_id string, unit_code string, category string, "
+                                     "target_period int, forecast decimal(18,2)")
+    got = {(r["unit_code"], r["target_period"]): r for r in reports.forecast_revisions(fc, "r2", "r1").collect()}
+    assert got[("U", 202601)]["latest"] == Decimal("120.00") and got[("U", 202601)]["change"] == Decimal("20.00")
+    assert got[("U", 202601)]["pct_change"] == 0.2
+    assert got[("U", 202602)]["status"] == "DROPPED" and got[("V", 202601)]["status"] == "NEW"
