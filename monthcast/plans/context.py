@@ -11,6 +11,8 @@ folder under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,25 @@ HORIZON = 12
 RUN_TYPE = "MONTHLY"
 
 
+# Stored aggregates that depend only on an input folder, reused by later jobs of the same application.
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(folder: str, tables: list[str]) -> tuple | None:
+    """Sizes and modification times of the tables' files; None if the folder is not on a local file system."""
+    parts = []
+    for table in tables:
+        path = os.path.join(folder, f"{table}.parquet")
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(d, f) for d, _, names in os.walk(path) for f in names)
+        for f in files:
+            st = os.stat(f)
+            parts.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(parts)
+
+
 def default_run_id(asof_period: int, run_type: str = RUN_TYPE) -> str:
     return f"{run_type.lower()}-{asof_period}"
 
@@ -69,6 +90,16 @@ class Context:
         return f"{self.warehouse}/{table}"
 
     # -- shared intermediates -------------------------------------------------
+    def _stored(self, name: str, tables: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()`` once per application and set of input files; rebuilt whenever an input file changes."""
+        fingerprint = _fingerprint(self.folder, tables)
+        if fingerprint is None:
+            return build()
+        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.folder), name, fingerprint)
+        if key not in _SHARED:
+            _SHARED[key] = build()
+        return _SHARED[key]
+
     @cached_property
     def facts(self) -> DataFrame:
         return facts.normalize_facts(self.tables.revenue_facts)
@@ -77,11 +108,13 @@ class Context:
     def cube(self) -> DataFrame:
         """The one monthly aggregate of the facts that all preparation stages read.
 
-        It is checkpointed into the shared folder: the fact scan runs once per job,
-        and later stages restart from the stored aggregate if an executor is lost.
+        It is checkpointed into the shared folder: the fact scan runs once per job
+        (and once per application while the fact files are unchanged), and later
+        stages restart from the stored aggregate if an executor is lost.
         """
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return facts.monthly_cube(self.facts, self.months).checkpoint(eager=True)
+        return self._stored("cube", ["revenue_facts", "fiscal_days"],
+                            lambda: facts.monthly_cube(self.facts, self.months).checkpoint(eager=True))
 
     @cached_property
     def unit_monthly(self) -> DataFrame:
@@ -146,7 +179,8 @@ class Context:
         from monthcast.operators.metrics import prediction_errors
 
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return prediction_errors(self.predictions, self.model_runs).checkpoint(eager=True)
+        return self._stored("errors", ["backtest_predictions", "model_runs"],
+                            lambda: prediction_errors(self.predictions, self.model_runs).checkpoint(eager=True))
 
     def model_run_of_asof(self, asof_period: int | None = None) -> str:
         """The monthly run id whose model runs are for the as-of month (latest start wins)."""

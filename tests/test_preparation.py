@@ -39,3 +39,22 @@ def test_matches_reference_sql(spark, sf001, name, sql):
 def test_rule_rows_match(spark, sf001):
     df = prep.eligibility_rule_results(spark, sf001).select("run_id", "unit", "rule", "passed")
     assert_matches(df, sf001, prep.ELIGIBILITY_RULE_RESULTS_SQL)
+
+
+def test_cube_is_reused_until_an_input_file_changes(spark, sf0001, tmp_path):
+    import os
+    import shutil
+
+    from monthcast.plans.context import Context
+
+    folder = tmp_path / "inputs"
+    shutil.copytree(sf0001, folder)
+    first = Context(spark, str(folder)).cube
+    assert Context(spark, str(folder)).cube is first
+    facts_path = folder / "revenue_facts.parquet"
+    target = facts_path if facts_path.is_file() else next(p for p in facts_path.rglob("*.parquet"))
+    st = os.stat(target)
+    os.utime(target, ns=(st.st_atime_ns, st.st_mtime_ns + 1_000_000_000))
+    rebuilt = Context(spark, str(folder)).cube
+    assert rebuilt is not first
+    assert rebuilt.count() == first.count()
