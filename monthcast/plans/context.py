@@ -90,12 +90,15 @@ class Context:
         return f"{self.warehouse}/{table}"
 
     # -- shared intermediates -------------------------------------------------
-    def _stored(self, name: str, tables: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """``build()`` once per application and set of input files; rebuilt whenever an input file changes."""
+    def _stored(self, name: str, tables: list[str], build: Callable[[], DataFrame], extra: tuple = ()) -> DataFrame:
+        """``build()`` once per application, set of input files and ``extra`` run parameters.
+
+        It is rebuilt whenever an input file changes.
+        """
         fingerprint = _fingerprint(self.folder, tables)
         if fingerprint is None:
             return build()
-        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.folder), name, fingerprint)
+        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.folder), name, fingerprint, extra)
         if key not in _SHARED:
             _SHARED[key] = build()
         return _SHARED[key]
@@ -130,8 +133,12 @@ class Context:
 
     @cached_property
     def eligibility(self) -> DataFrame:
-        return eligibility.evaluate_eligibility(self.lookback_stats, self.exclusions, self.settings, self.asof,
-                                                self.run_id, self.now).checkpoint(eager=True)
+        self.warehouse  # registers the shared folder as the checkpoint folder
+        return self._stored(
+            "eligibility", ["revenue_facts", "fiscal_days", "forecast_settings", "unit_exclusions"],
+            lambda: eligibility.evaluate_eligibility(self.lookback_stats, self.exclusions, self.settings, self.asof,
+                                                     self.run_id, self.now).checkpoint(eager=True),
+            (self.asof.period, self.run_id, self.now))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -162,7 +169,9 @@ class Context:
     def stored_training(self) -> DataFrame:
         """The training set materialised in the shared folder, for jobs that read it several times."""
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return self.training.checkpoint(eager=True)
+        return self._stored(
+            "training", ["revenue_facts", "fiscal_days", "forecast_settings", "unit_exclusions"],
+            lambda: self.training.checkpoint(eager=True), (self.asof.period, self.run_id, self.now))
 
     # -- given model records ----------------------------------------------------
     @cached_property

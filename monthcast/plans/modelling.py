@@ -60,7 +60,7 @@ TRAINING_COLUMNS = ["unit", "category", "anchor_seq", "horizon", "target_seq", "
 
 def store_training_set(ctx: Context) -> DataFrame:
     """Upsert the training set (hash over keys and values) and replace the run's per-run copy."""
-    rows = ctx.training.checkpoint(eager=True)
+    rows = ctx.stored_training
     keys = ["unit", "category", "anchor_seq", "horizon"]
     sinks.upsert_changed(ctx.path("training_set"), rows.drop("built_at"), keys, "row_hash", "built_at", ctx.now)
     sinks.replace_slice(rows.withColumn("asof_period", F.lit(ctx.asof.period)), ctx.path("training_set_by_run"),
@@ -78,7 +78,7 @@ TRAINING_DATASET_SQL = with_ctes(_TS, f"SELECT {', '.join(TRAINING_COLUMNS)} FRO
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Model features of the training set: categorical series keys, numbers with NULL as 0."""
-    return features.model_inputs(Context(spark, folder).training).select(
+    return features.model_inputs(Context(spark, folder).stored_training).select(
         "unit", "category", "anchor_seq", "horizon", "lag_1", "lag_12", "budget_target", "y")
 
 
@@ -99,8 +99,8 @@ def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     ctx = Context(spark, folder)
-    ds = features.model_inputs(ctx.training)
-    anchors = bt.fold_anchors(ctx.training)
+    ds = features.model_inputs(ctx.stored_training)
+    anchors = bt.fold_anchors(ctx.stored_training)
     a = anchors[0]
     train = ds.filter(F.col("target_seq") <= a)
     test = ds.filter(F.col("anchor_seq") == a)
@@ -113,8 +113,8 @@ def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_origin_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling-origin folds: train rows with target at or before each anchor, test rows at that anchor."""
     ctx = Context(spark, folder)
-    anchors = bt.fold_anchors(ctx.training)
-    return bt.rolling_splits(ctx.training, anchors).select(
+    anchors = bt.fold_anchors(ctx.stored_training)
+    return bt.rolling_splits(ctx.stored_training, anchors).select(
         "fold_anchor", "side", "unit", "category", "anchor_seq", "horizon")
 
 
@@ -224,7 +224,7 @@ def run_backtest(ctx: Context, candidate: str, **fit_params) -> DataFrame:
     """Register, backtest and store one candidate for the context's run; returns its stored predictions."""
     mrid = model_run_id_for(ctx.run_id, candidate)
     register_models(ctx, ctx.run_id, [candidate])
-    ds = ctx.training
+    ds = ctx.stored_training
     anchors = bt.fold_anchors(ds)
     family = CANDIDATES[candidate][0]
     try:
@@ -279,7 +279,7 @@ def backtest_ridge_log(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_ridge_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge on the raw target without calendar, seq or horizon features, on rolling-origin folds."""
     ctx = Context(spark, folder)
-    ds = ctx.training
+    ds = ctx.stored_training
     anchors = bt.fold_anchors(ds)
     mrid = model_run_id_for(ctx.run_id, "RIDGE_RAW")
     preds = bt.backtest_model(ds, anchors, bt.ridge_raw_fit_predict(), mrid, ctx.now)
