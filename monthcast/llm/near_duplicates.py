@@ -12,8 +12,9 @@ A pair at the threshold of 0.8 is missed by all bands with a probability below
 
 Large groups never yield all their pairs.  Documents with the same set are one
 from the start.  Each band's bucket then links its members to one of them, and
-what has grown together is not compared again; only members of one bucket that
-are still apart are compared with each other.
+what has grown together is not compared again.  Only members of one bucket that
+are still apart are held against each other, by a short digest of their
+registers, so that unlike documents with a passage in common make no pair.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ MANTISSA_BITS = 10
 #: Candidates whose estimate lies this many standard errors below the threshold are not confirmed.
 MARGIN = 4.0
 #: Rounds of linking bucket members to a centre before the rest is compared directly.
-CENTRE_ROUNDS = 2
+CENTRE_ROUNDS = 3
+#: The register digest has two bits of each of this many registers, in words of 64 bits.
+DIGEST_REGISTERS = 128
+DIGEST = [f"digest_{i}" for i in range(2 * DIGEST_REGISTERS // 64)]
 
 _SKETCH_TYPE = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary"
 
@@ -124,6 +128,30 @@ def band_keys(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "sketch").mapInArrow(keys, "key long, doc_id long")
 
 
+def register_digests(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and the two lowest bits of its registers, packed into the columns DIGEST."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u2").reshape(batch.num_rows, -1)
+                low = rows[:, :DIGEST_REGISTERS]
+                words = np.packbits(np.hstack([low & 1, low >> 1 & 1]).astype(np.uint8), axis=1).view("<i8")
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(w) for w in words.T.copy())],
+                                                 names=["doc_id", *DIGEST])
+
+    return sets.select("doc_id", "sketch").mapInArrow(pack, "doc_id long, " + ", ".join(f"{c} long" for c in DIGEST))
+
+
+def digest_limit(threshold: float) -> int:
+    """Most bits in which digests of a pair at ``threshold`` differ, MARGIN standard errors above the mean.
+
+    A register differs with probability 1 - threshold, and then one of its two bits does on average.
+    """
+    unlike = 1 - threshold
+    return int(DIGEST_REGISTERS * unlike + MARGIN * np.sqrt(DIGEST_REGISTERS * (1.5 * unlike - unlike ** 2))) + 1
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity from two-byte registers, less the share that agrees by chance.
 
@@ -223,9 +251,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
             pairs = members.join(centre, "key").where("component != centre_component").select(
                 F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         else:
-            other = members.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-            pairs = members.join(other, "key").where("doc_id < other and component != other_component").select(
-                F.col("doc_id").alias("a"), F.col("other").alias("b"))
+            members = members.join(register_digests(classes), "doc_id")
+            other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", *DIGEST)))
+            differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in DIGEST)
+            pairs = members.join(other, "key").where(
+                f"doc_id < other_doc_id and component != other_component and {differing} <= {digest_limit(percent / 100)}"
+            ).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
