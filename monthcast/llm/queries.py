@@ -10,12 +10,31 @@ from pyspark.sql import functions as F
 from monthcast.llm.exact_duplicates import exact_duplicates
 from monthcast.llm.near_duplicates import near_duplicates
 from monthcast.llm.token_counts import token_counts
+from monthcast.llm.toxicity import fit, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _share(modulus: int) -> F.Column:
+    """The remainder by which rows are held out from training: CRC-32 of the doc_id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the third that no label was learned from; ``predicted``
+    is 1 from a score of 0.7, ``rejected`` follows the language's own threshold.
+    """
+    docs = _table(spark, folder, "documents").withColumn("held_out", _share(3) == 1)
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    detector = fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity(docs, detector).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), F.col("toxic").alias("rejected"))
+
+
 def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every document under a BPE vocabulary file, and whether they exceed a window of 512.
 
