@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.exact_duplicates import exact_duplicates
 from monthcast.llm.near_duplicates import near_duplicates
+from monthcast.llm.recurrent_model import document_scores
 from monthcast.llm.token_counts import token_counts
 from monthcast.llm.toxicity import fit, toxicity
 
@@ -59,3 +60,14 @@ def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), k=3, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a recurrent model, learned from six sevenths of them.
+
+    ``held_out`` marks the documents that it has not learned from.
+    """
+    docs = _table(spark, folder, "documents").withColumn("held_out", _share(7) == 2)
+    scores = document_scores(docs.withColumn("learn", ~F.col("held_out")), "learn")
+    return scores.withColumn("held_out", _share(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
