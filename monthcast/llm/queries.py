@@ -12,6 +12,7 @@ from monthcast.llm.near_duplicates import near_duplicates
 from monthcast.llm.recurrent_model import document_scores
 from monthcast.llm.token_counts import token_counts
 from monthcast.llm.toxicity import fit, toxicity
+from monthcast.llm.vector_tree import nearest_neighbours
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scores = document_scores(docs.withColumn("learn", ~F.col("held_out")), "learn")
     return scores.withColumn("held_out", _share(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding among all others."""
+    vectors = _table(spark, folder, "embeddings").withColumn("is_query", F.col("vec_id") % 100 == 0)
+    return nearest_neighbours(vectors, "is_query")
