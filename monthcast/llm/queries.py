@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.llm.exact_duplicates import exact_duplicates
+from monthcast.llm.length_buckets import packed
+from monthcast.llm.mixing import mixed_sources
 from monthcast.llm.near_duplicates import near_duplicates
 from monthcast.llm.recurrent_model import document_scores
 from monthcast.llm.token_counts import token_counts
 from monthcast.llm.toxicity import fit, toxicity
 from monthcast.llm.vector_tree import nearest_neighbours
+from monthcast.llm.web_archives import archived
+
+#: Sources that hold edited texts; all others are crawled.
+EDITED = [f"src{i}" for i in range(10, 20)]
+#: Weights among siblings of the tree domain, language, source; sources weigh alike.
+MIX = {("crawled",): 0.6, ("edited",): 0.4} | {
+    (domain, lang): weight for domain in ("crawled", "edited")
+    for lang, weight in (("en", 0.5), ("de", 0.2), ("fr", 0.2), ("es", 0.1))}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +88,25 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding among all others."""
     vectors = _table(spark, folder, "embeddings").withColumn("is_query", F.col("vec_id") % 100 == 0)
     return nearest_neighbours(vectors, "is_query")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives written from all pages hold: length, digest and kind of each page's record."""
+    return archived(_table(spark, folder, "pages"))
+
+
+def source_mix(docs: DataFrame, share: float, epochs: int = 1) -> DataFrame:
+    """Mix documents over domain, language and source to the weights of MIX; adds ``domain`` and ``epoch``."""
+    domain = F.when(F.col("source").isin(EDITED), "edited").otherwise("crawled")
+    return mixed_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIX, share, epochs)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a training mix as large as the corpus, in which scarce sources are read twice."""
+    docs = _table(spark, folder, "documents")
+    return source_mix(docs, share=1.0, epochs=2).select("doc_id", "domain", "lang", "source", "epoch")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches of all documents in buckets of like length."""
+    return packed(_table(spark, folder, "documents"))
