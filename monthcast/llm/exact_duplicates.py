@@ -1,10 +1,10 @@
 """Exact duplicates across deliveries of documents.
 
-Each delivery becomes an immutable snapshot: one row per distinct text with its
-digest, and a static filter per bucket of digests.  A new delivery is first
-grouped within itself.  Its digests then pass the older snapshots' filters; only
-those that may be there already are joined to the exact buckets, where the
-texts themselves are compared.
+Each delivery becomes an immutable snapshot: a row per distinct text with its
+digest and first document, and a static filter per bucket of digests.  A new
+delivery is first grouped within itself.  Its digests then pass the older
+snapshots' filters; only those that may be there already are joined to the exact
+buckets, and the two texts behind each match are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -28,20 +28,17 @@ KEYS_PER_FILTER = 100_000
 
 @dataclass
 class Snapshot:
-    """``texts``: digest, text, first_id, copies and bucket per distinct text; ``filters``: bucket and filter."""
+    """``docs``: the delivery; ``texts``: digest and first_id per distinct text; ``filters``: bucket and filter."""
 
+    docs: DataFrame
     texts: DataFrame
     filters: DataFrame
     buckets: int
 
 
-def digested(docs: DataFrame) -> DataFrame:
-    """``doc_id``, normalised ``text`` and its SHA-256 ``digest``.
-
-    Each run of white space counts as one space; a null text counts as empty.
-    """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+def normalised(text: str = "text") -> F.Column:
+    """The text with each run of white space as one space; null as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
 def _keys(digests: pa.Array) -> np.ndarray:
@@ -54,9 +51,8 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
 
-def snapshot(groups: DataFrame) -> Snapshot:
-    """Freeze a delivery's distinct texts (digest, text, first_id, copies) with a filter per bucket of digests."""
-    texts = stored(groups, "snapshot")
+def snapshot(docs: DataFrame, texts: DataFrame) -> Snapshot:
+    """Freeze a delivery's distinct texts (digest, first_id) with a filter per bucket of digests."""
     buckets = max(32, -(-texts.count() // KEYS_PER_FILTER))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +68,7 @@ def snapshot(groups: DataFrame) -> Snapshot:
 
     filters = texts.select(_bucket(buckets).alias("bucket"), "digest").repartition("bucket").mapInArrow(
         build, "bucket int, filter binary")
-    return Snapshot(texts, stored(filters, "filters"), buckets)
+    return Snapshot(docs, texts, stored(filters, "filters"), buckets)
 
 
 def screened(digests: DataFrame, old: Snapshot) -> DataFrame:
@@ -92,6 +88,17 @@ def grouped(delivery: DataFrame) -> DataFrame:
     return delivery.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
 
 
+def confirmed(pairs: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
+    """The digests of ``pairs`` (digest, new_id, old_id) whose two texts are the same bytes."""
+
+    def texts(docs: DataFrame, name: str) -> DataFrame:
+        own = docs.select(F.col("doc_id").cast("long").alias(f"{name}_id"), "text").join(
+            pairs.select("digest", f"{name}_id"), f"{name}_id")
+        return own.select("digest", normalised().alias(f"{name}_text"))
+
+    return texts(new, "new").join(texts(old, "old"), "digest").where("new_text = old_text").select("digest").distinct()
+
+
 def exact_duplicates(deliveries: list[DataFrame]) -> DataFrame:
     """Find equal texts within and across deliveries of ``doc_id`` and ``text``.
 
@@ -102,22 +109,20 @@ def exact_duplicates(deliveries: list[DataFrame]) -> DataFrame:
     ``doc_id`` must be unique and not null; other columns are ignored.
     """
     rows, groups, olds = [], [], []
-    for number, docs in enumerate(deliveries):
-        texts = digested(docs)
-        slim = stored(texts.select("doc_id", "digest"), "digests")
+    for docs in deliveries:
+        slim = stored(docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(normalised(), 256)).alias("digest")), "digests")
         own = stored(grouped(slim), "groups")
         for old in olds:
-            perhaps = stored(screened(own, old), "positives")
-            new = texts.join(own.join(perhaps, "digest", "left_semi").select(F.col("first_id").alias("doc_id")), "doc_id",
-                             "left_semi").select("digest", F.col("text").alias("new_text"))
-            same = old.texts.join(new, "digest").where("text = new_text").select("digest")
+            pairs = stored(screened(own, old).join(own, "digest").join(
+                old.texts.select("digest", F.col("first_id").alias("old_id")), "digest").select(
+                "digest", F.col("first_id").alias("new_id"), "old_id"), "matches")
+            same = stored(confirmed(pairs, docs, old.docs), "copies")
             groups.append(own.join(same, "digest", "left_semi"))
             own = stored(own.join(same, "digest", "left_anti"), "groups")
         rows.append(slim)
         groups.append(own)
-        if number < len(deliveries) - 1:
-            firsts = texts.join(own.select(F.col("first_id").alias("doc_id"), "first_id", "copies"), "doc_id")
-            olds.append(snapshot(firsts.select("digest", "text", "first_id", "copies")))
+        if len(rows) < len(deliveries):
+            olds.append(snapshot(docs, own))
     union = lambda tables: reduce(DataFrame.unionByName, tables)
     total = union(groups).groupBy("digest").agg(F.min("first_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     return union(rows).join(total.where("group_size > 1"), "digest", "left").select(

@@ -13,8 +13,8 @@ A pair at the threshold of 0.8 is missed by all bands with a probability below
 Large groups never yield all their pairs.  Documents with the same set are one
 from the start.  Each band's bucket then links its members to one of them, and
 what has grown together is not compared again.  Only members of one bucket that
-are still apart are held against each other, by a short digest of their
-registers, so that unlike documents with a passage in common make no pair.
+are still apart are held against each other, by one bit from each of DIGEST_BITS
+further hash functions, so that documents below the threshold hardly make a pair.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ MANTISSA_BITS = 10
 MARGIN = 4.0
 #: Rounds of linking bucket members to a centre before the rest is compared directly.
 CENTRE_ROUNDS = 3
-#: The register digest has two bits of each of this many registers, in words of 64 bits.
-DIGEST_REGISTERS = 128
-DIGEST = [f"digest_{i}" for i in range(2 * DIGEST_REGISTERS // 64)]
+#: Bits of the digest that tells apart documents near the threshold.
+DIGEST_BITS = 2048
+#: Members of a bucket that are held against each other in one task; a fuller bucket is compared in pairs of blocks.
+BLOCK = 1000
 
 _SKETCH_TYPE = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary"
 
@@ -71,15 +72,21 @@ def shingle_hashes(column: pa.Array, k: int) -> Iterator[tuple[int, np.ndarray,
         yield i, shingles[new], np.concatenate([[0], np.cumsum(new)])[at]
 
 
-def registers(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Sketches of non-empty sets: a row of two-byte registers each."""
-    rng = np.random.default_rng(20)
-    shift = rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-    factor = rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+def least_hashes(shingles: np.ndarray, at: np.ndarray, functions: int, seed: int) -> np.ndarray:
+    """The smallest of each non-empty set's hashes under several functions: (function, set)."""
+    rng = np.random.default_rng(seed)
+    shift = rng.integers(0, 1 << 32, functions, dtype=np.uint32)
+    factor = rng.integers(0, 1 << 32, functions, dtype=np.uint32) | np.uint32(1)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((BANDS * ROWS, len(at) - 1), dtype=np.uint32)
-    for i in range(BANDS * ROWS):
+    least = np.empty((functions, len(at) - 1), dtype=np.uint32)
+    for i in range(functions):
         least[i] = np.minimum.reduceat((short + shift[i]) * factor[i], at[:-1])
+    return least
+
+
+def registers(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sketches of non-empty sets: a row of two-byte registers each."""
+    least = least_hashes(shingles, at, BANDS * ROWS, seed=20)
     # The exponent of a float counts leading zeros; its highest fraction bits are the mantissa.
     bits = (least.T.astype(np.float64) + 1).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)
     return (bits - np.uint64(1023 << MANTISSA_BITS)).astype("<u2")
@@ -111,7 +118,7 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """A row (key, doc_id) per band of each sketch; keys of different bands differ."""
+    """A row (key, band, doc_id) per band of each sketch; keys of different bands differ."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,33 +130,109 @@ def band_keys(sets: DataFrame) -> DataFrame:
             for i in range(ROWS):
                 key = mixed(key * np.uint64(0x9FB21C651E98DF25) + rows[:, :, i])
             ids = np.repeat(batch.column(0).to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(ids)], ["key", "doc_id"])
+            bands = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(bands), pa.array(ids)],
+                                             ["key", "band", "doc_id"])
 
-    return sets.select("doc_id", "sketch").mapInArrow(keys, "key long, doc_id long")
+    return sets.select("doc_id", "sketch").mapInArrow(keys, "key long, band int, doc_id long")
 
 
-def register_digests(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and the two lowest bits of its registers, packed into the columns DIGEST."""
+def digests(docs: DataFrame, k: int) -> DataFrame:
+    """``doc_id`` and ``digest``: one bit of the smallest hash under each of DIGEST_BITS functions, for texts with words."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u2").reshape(batch.num_rows, -1)
-                low = rows[:, :DIGEST_REGISTERS]
-                words = np.packbits(np.hstack([low & 1, low >> 1 & 1]).astype(np.uint8), axis=1).view("<i8")
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(w) for w in words.T.copy())],
-                                                 names=["doc_id", *DIGEST])
+            for i, shingles, at in shingle_hashes(batch.column(1), k):
+                full = np.flatnonzero(np.diff(at))
+                if len(full):
+                    least = least_hashes(shingles, np.append(at[:-1][full], at[-1]), DIGEST_BITS, seed=21)
+                    bits = mixed(least.astype(np.uint64)) & np.uint64(1)
+                    values = [row.tobytes() for row in np.packbits(bits.astype(np.uint8), axis=0).T]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + i)), pa.array(values, pa.binary())],
+                                                     names=["doc_id", "digest"])
 
-    return sets.select("doc_id", "sketch").mapInArrow(pack, "doc_id long, " + ", ".join(f"{c} long" for c in DIGEST))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "doc_id long, digest binary")
 
 
 def digest_limit(threshold: float) -> int:
-    """Most bits in which digests of a pair at ``threshold`` differ, MARGIN standard errors above the mean.
+    """Most bits in which digests of a pair at ``threshold`` differ, MARGIN standard errors above the mean."""
+    unlike = (1 - threshold) / 2
+    return int(DIGEST_BITS * unlike + MARGIN * np.sqrt(DIGEST_BITS * unlike * (1 - unlike))) + 1
 
-    A register differs with probability 1 - threshold, and then one of its two bits does on average.
+
+def close_pairs(band: int, ids: np.ndarray, components: np.ndarray, digests: np.ndarray, sketches: np.ndarray,
+                second: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a bucket's members that are apart and differ in at most ``limit`` bits.
+
+    With both false and true in ``second``, one of each makes a pair.  A pair
+    that shares several bands counts in the first of them.
     """
-    unlike = 1 - threshold
-    return int(DIGEST_REGISTERS * unlike + MARGIN * np.sqrt(DIGEST_REGISTERS * (1.5 * unlike - unlike ** 2))) + 1
+    rows = np.flatnonzero(~second) if second.any() and not second.all() else np.arange(len(ids))
+    columns = np.flatnonzero(second) if len(rows) < len(ids) else rows
+    left, right = [], []
+    for i in range(0, len(rows), 32):
+        some = rows[i:i + 32]
+        apart = np.bitwise_count(digests[some, None] ^ digests[None, columns]).sum(axis=2, dtype=np.int64) <= limit
+        apart &= components[some, None] != components[None, columns]
+        if columns is rows:
+            apart &= ids[some, None] < ids[None, columns]
+        x, y = np.nonzero(apart)
+        x, y = some[x], columns[y]
+        shared = (sketches[x] == sketches[y]).reshape(-1, BANDS, ROWS).all(axis=2)
+        first = shared.argmax(axis=1) == band
+        left.append(x[first])
+        right.append(y[first])
+    a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def pairs_apart(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) in one bucket but not in one component that may reach ``threshold``.
+
+    ``members`` has key, band, doc_id, component, digest and sketch.
+    """
+    limit = digest_limit(threshold)
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (members.join(blocks, "key").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    group = ["key", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def found(rows: pa.Table) -> pa.RecordBatch:
+            rows = rows.combine_chunks()
+            number = lambda name: rows[name].to_numpy()
+            bits = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind).reshape(len(rows), -1)
+            marks = np.stack([number(name) for name in group])
+            ends = np.flatnonzero(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(axis=0)))
+            ids, components, second = number("doc_id"), number("component"), (number("own") == marks[2]) & (marks[1] != marks[2])
+            digests, sketches, band = bits("digest", "<u8"), bits("sketch", "<u2"), number("band")
+            out = [close_pairs(int(band[x]), ids[x:y], components[x:y], digests[x:y], sketches[x:y], second[x:y], limit)
+                   for x, y in zip(ends, np.append(ends[1:], len(rows)), strict=True) if y - x > 1]
+            columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last group of a batch may go on in the next one.
+            marks = np.stack([batch.column(name).to_numpy() for name in group])
+            end = int(np.flatnonzero((marks != marks[:, -1:]).any(axis=0)).max(initial=-1)) + 1
+            if end:
+                yield found(pa.Table.from_batches([*held, batch.slice(0, end)]))
+                held = []
+            elif held and any(held[-1].column(name)[-1] != batch.column(name)[0] for name in group):
+                yield found(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(end))
+        if held:
+            yield found(pa.Table.from_batches(held))
+
+    ordered = dealt.repartition(*group).sortWithinPartitions(*group)
+    return ordered.select(*group, "own", "band", "doc_id", "component", "digest", "sketch").mapInArrow(compare, "a long, b long")
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -251,12 +334,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
             pairs = members.join(centre, "key").where("component != centre_component").select(
                 F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         else:
-            members = members.join(register_digests(classes), "doc_id")
-            other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", *DIGEST)))
-            differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in DIGEST)
-            pairs = members.join(other, "key").where(
-                f"doc_id < other_doc_id and component != other_component and {differing} <= {digest_limit(percent / 100)}"
-            ).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
+            open_ids = stored(members.select("doc_id").distinct(), "open")
+            members = members.join(stored(digests(docs.join(open_ids, "doc_id", "left_semi"), k), "digests"), "doc_id")
+            pairs = pairs_apart(members.join(classes.select("doc_id", "sketch"), "doc_id"), percent / 100)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")

@@ -27,12 +27,12 @@ from monthcast.llm.words import blocks, split_words, text_bytes
 CLASSES, CLASS_SIZE = 32, 32
 VOCABULARY = CLASSES * CLASS_SIZE
 END, RARE = 0, 1
-EMBEDDING, HIDDEN = 16, 32
+EMBEDDING, HIDDEN = 16, 16
 #: Words over which an error is carried back, and parallel lanes of training text.
 WINDOW, LANES = 16, 64
 RATE = 0.01
 #: Averaging rounds; each learns from other documents, and all together from one document in SHARE.
-ROUNDS, SHARE = 3, 6
+ROUNDS, SHARE = 3, 10
 #: A word makes up at least one in FREQUENT tokens to be looked up in memory, so there are at most that many.
 FREQUENT = 1 << 20
 #: Words whose counts a task adds up before it passes them on, and texts' words scored side by side.
