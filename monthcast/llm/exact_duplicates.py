@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm import fuse_filter
+from monthcast.llm.row_selection import rows_perhaps_in
 from monthcast.llm.storage import stored
 
 #: Distinct texts that one filter covers, about; the number of buckets follows from it.
@@ -92,9 +93,8 @@ def confirmed(pairs: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
     """The digests of ``pairs`` (digest, new_id, old_id) whose two texts are the same bytes."""
 
     def texts(docs: DataFrame, name: str) -> DataFrame:
-        own = docs.select(F.col("doc_id").cast("long").alias(f"{name}_id"), "text").join(
-            pairs.select("digest", f"{name}_id"), f"{name}_id")
-        return own.select("digest", normalised().alias(f"{name}_text"))
+        own = pairs.select("digest", F.col(f"{name}_id").alias("doc_id"))
+        return rows_perhaps_in(docs.select("doc_id", "text"), own).join(own, "doc_id").select("digest", normalised().alias(f"{name}_text"))
 
     return texts(new, "new").join(texts(old, "old"), "digest").where("new_text = old_text").select("digest").distinct()
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.components import smallest_reachable
+from monthcast.llm.row_selection import rows_perhaps_in
 from monthcast.llm.storage import stored
 from monthcast.llm.words import blocks, mixed, split_words, text_bytes
 
@@ -291,8 +292,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFr
         return pd.Series(out)
 
     def side(name: str) -> DataFrame:
-        return docs.select(F.col("doc_id").cast("long").alias(name), F.col("text").alias(f"text_{name}"))
+        return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = stored(rows_perhaps_in(docs.select(F.col("doc_id").cast("long"), "text"), ids), "texts")
     return pairs.join(side("b"), "b").join(side("a"), "a").where(linked("text_a", "text_b")).select("a", "b")
 
 
@@ -335,7 +338,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
                 F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         else:
             open_ids = stored(members.select("doc_id").distinct(), "open")
-            members = members.join(stored(digests(docs.join(open_ids, "doc_id", "left_semi"), k), "digests"), "doc_id")
+            members = members.join(stored(digests(rows_perhaps_in(docs, open_ids), k), "digests"), "doc_id")
             pairs = pairs_apart(members.join(classes.select("doc_id", "sketch"), "doc_id"), percent / 100)
         pairs = pairs.distinct()
         if tested is not None:

@@ -41,8 +41,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     is 1 from a score of 0.7, ``rejected`` follows the language's own threshold.
     """
     docs = _table(spark, folder, "documents").withColumn("held_out", _share(3) == 1)
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    detector = fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    detector = fit(docs, _table(spark, folder, "labels").where(_share(3) != 1))
     return toxicity(docs, detector).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), F.col("toxic").alias("rejected"))
 
