@@ -7,33 +7,32 @@ folder and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthcast.llm.exact_duplicates import exact_duplicates
 from monthcast.llm.length_buckets import packed
 from monthcast.llm.near_duplicates import near_duplicates
 from monthcast.llm.queries import source_mix
+from monthcast.llm.row_selection import rows_not_in
 from monthcast.llm.storage import stored
 from monthcast.llm.toxicity import fit, toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a detector, trained on the labelled ones, finds toxic for their language."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("toxic"))
-    detector = fit(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    detector = fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity(docs, detector).where("not toxic").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of equal texts."""
     copies = exact_duplicates([docs]).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return rows_not_in(docs, stored(copies, "copies"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return rows_not_in(docs, stored(copies, "copies"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
