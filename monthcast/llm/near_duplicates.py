@@ -271,14 +271,14 @@ def likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs with 100 * intersection >= percent * union on their full shingle sets."""
 
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         out = np.zeros(len(a), dtype=bool)
         step = 64
         for i in range(0, len(a), step):
             # One text's shingles serve the neighbouring rows that repeat it.
             texts, codes = {}, []
-            for text in [*a.iloc[i:i + step], *b.iloc[i:i + step]]:
+            for text in [*a.slice(i, step).to_pylist(), *b.slice(i, step).to_pylist()]:
                 codes.append(texts.setdefault(text, len(texts)))
             sets: list[np.ndarray] = []
             for _, shingles, at in shingle_hashes(pa.array(list(texts), pa.large_string()), k):
@@ -289,7 +289,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFr
                 where = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 common = int((large[where] == small).sum())
                 out[i + row] = 100 * common >= percent * (len(small) + len(large) - common)
-        return pd.Series(out)
+        return pa.array(out)
 
     def side(name: str) -> DataFrame:
         return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -338,7 +338,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
                 F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         else:
             open_ids = stored(members.select("doc_id").distinct(), "open")
-            members = members.join(stored(digests(rows_perhaps_in(docs, open_ids), k), "digests"), "doc_id")
+            members = members.join(stored(digests(stored(rows_perhaps_in(docs.select("doc_id", "text"), open_ids), "texts"), k), "digests"), "doc_id")
             pairs = pairs_apart(members.join(classes.select("doc_id", "sketch"), "doc_id"), percent / 100)
         pairs = pairs.distinct()
         if tested is not None:

@@ -18,7 +18,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 #: Every ASCII character that is neither a letter nor a digit.
 NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Texts are worked on in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
