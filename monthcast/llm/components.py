@@ -27,6 +27,15 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node that itself has none."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").isEmpty()
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id reachable over ``links`` (columns a, b), for each linked id.
 
@@ -35,10 +44,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "edges")
-    state = None
-    while True:
+    while not _are_stars(edges):
         edges = stored(_stars(_stars(edges, True), False), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        state = now
+    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))

@@ -318,7 +318,6 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(keys.join(shared.select("key"), "key"), "buckets")
 
-    links = None
     label = None
     tested = None
     for turn in range(CENTRE_ROUNDS + 1):
@@ -346,8 +345,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         pairs = stored(likely(pairs, classes, percent / 100), "candidates")
         found = stored(confirmed(pairs, docs, k, percent), "links")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        label = stored(smallest_reachable(links), "components")
+        if label is None:
+            label = smallest_reachable(found)
+        elif not found.isEmpty():
+            label = smallest_reachable(found.unionByName(label.toDF("a", "b")))
 
     named = classes.join(label, "doc_id", "left").select(
         "set_a", "set_b", "n_shingles", "copies", F.coalesce("component", "doc_id").alias("component"), "doc_id")
