@@ -27,8 +27,8 @@ def parse_int_label(label: str | Column) -> Column:
 
 
 def period_from_labels(year: str | Column, month: str | Column) -> Column:
-    """yyyymm from year and month labels; NULL when either label is NULL or not a number."""
-    return parse_int_label(year) * F.lit(100) + parse_int_label(month)
+    """yyyymm from year and month labels; NULL when either label is NULL, not a number or too large."""
+    return F.try_add(F.try_multiply(parse_int_label(year), F.lit(100)), parse_int_label(month))
 
 
 def money(c: str | Column) -> Column:

@@ -21,9 +21,9 @@ FACT_ALIASES = {
     "fact_id": ["fact_id", "line_id"],
     "year": ["fiscal_year_label", "fiscal_year", "year"],
     "month": ["fiscal_month_label", "fiscal_month", "month"],
-    "unit": ["unit_code", "unit", "roll_up_shop"],
-    "category": ["category", "reason_group"],
-    "segment": ["segment", "cust_grp"],
+    "unit": ["unit_code", "unit"],
+    "category": ["category"],
+    "segment": ["segment"],
     "revenue": ["revenue", "total_revenue"],
     "budget": ["budget", "budget_revenue", "total_budget"],
     "is_current_month": ["is_current_month"],
@@ -104,11 +104,12 @@ def _empty_cube(facts: DataFrame) -> DataFrame:
 
 
 def fact_problems(raw: DataFrame, months: DataFrame, open_seq: int) -> DataFrame:
-    """One row per problem line and problem: ``fact_id``, ``problem``.
+    """One row per problem line and problem: ``fact_id``, ``problem`` and the line's other columns.
 
     Line-local checks are a narrow projection.  Repeats are found by counting
     lines per ``fact_id`` (a partial aggregate that shuffles ids and counts, not
     whole lines); a fact loaded c times yields c - 1 ``REPEATED_ROW`` rows.
+    These carry the id alone, since one of the identical copies stays in use.
     """
     facts = normalize_facts(raw)
     cal = F.broadcast(months.select("period", "seq"))
@@ -120,8 +121,8 @@ def fact_problems(raw: DataFrame, months: DataFrame, open_seq: int) -> DataFrame
         F.when(F.col("segment").isNull(), F.lit("NULL_SEGMENT")),
         F.when(F.col("revenue_missing") & (F.col("seq") <= F.lit(open_seq)), F.lit("NULL_REVENUE")),
     )
-    local = tagged.select("fact_id", F.explode(F.array_compact(checks)).alias("problem"))
+    local = tagged.select(*facts.columns, F.explode(F.array_compact(checks)).alias("problem"))
     repeats = (facts.groupBy("fact_id").count().filter(F.col("count") > 1)
                .select("fact_id", F.explode(F.sequence(F.lit(2), F.col("count").cast("int"))).alias("_n"))
                .select("fact_id", F.lit("REPEATED_ROW").alias("problem")))
-    return local.unionByName(repeats)
+    return local.unionByName(repeats, allowMissingColumns=True)

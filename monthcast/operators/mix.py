@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from monthcast.functions.columns import MONEY, SHARE
 
 LEVELS = ["SERIES", "UNIT", "CATEGORY", "GLOBAL"]
-MAX_SEGMENTS = 1000
 # grouping_id over (unit, category[, segment]) for each level: a set bit marks a rolled-up key.
 _GID = {"SERIES": 0, "UNIT": 2, "CATEGORY": 4, "GLOBAL": 6}
 
@@ -83,13 +82,11 @@ def segment_shares(base: DataFrame, choice: DataFrame, segments: Sequence[str] |
     totals = (base.groupingSets([["unit", "category", "segment"], ["unit", "segment"],
                                  ["category", "segment"], ["segment"]], "unit", "category", "segment")
               .agg(F.sum("amount").cast(MONEY).alias("seg_total"), F.grouping_id().alias("gid")))
-    if segments is None:
-        # Customer groups are a short enumeration; more than this many is a data fault.
-        found = base.select("segment").distinct().limit(MAX_SEGMENTS + 1).collect()
-        if len(found) > MAX_SEGMENTS:
-            raise ValueError(f"more than {MAX_SEGMENTS} customer segments in the mix base")
-        segments = sorted(r["segment"] for r in found)
-    grid = choice.withColumn("segment", F.explode(F.array(*[F.lit(x) for x in segments]).cast("array<string>")))
+    wanted = base.select("segment").distinct()
+    if segments is not None:
+        wanted = base.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
+    levels = F.explode(F.array(*[F.lit(level) for level in LEVELS])).alias("level")
+    grid = choice.join(wanted.select(levels, "segment"), "level")
 
     def by(gid: int, keys: list[str], name: str) -> DataFrame:
         return totals.filter(F.col("gid") == gid).select(*keys, "segment", F.col("seg_total").alias(name))

@@ -320,10 +320,11 @@ FROM fc GROUP BY GROUPING SETS ((), (target_period))
 def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and spans of the run's built tables against the current tables.
 
-    Prepares the run first if its stages are not recorded yet.
+    Prepares the run first if it has never finished.
     """
     ctx = Context(spark, folder)
-    publishing.run_monthly(ctx, resume=True)
+    if publishing.finished_at(ctx) is None:
+        publishing.run_monthly(ctx)
     slice_ = {"run_id": ctx.run_id}
 
     def span(name: str, period_col: str, current: str, per_run: str) -> DataFrame:

@@ -14,9 +14,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators import series, snapshots
+from monthcast.operators import snapshots
 from monthcast.plans import modelling
-from monthcast.plans.context import HISTORY, HORIZON, Context
+from monthcast.plans.context import HORIZON, Context
 from monthcast.plans.sql_common import with_ctes
 from monthcast.sources import sinks
 
@@ -80,13 +80,22 @@ def freeze(ctx: Context, stamp: str | None = None, forecast_run_id: str | None =
 
 
 def stored_snapshot(ctx: Context, stamp: str) -> DataFrame | None:
-    """Rows of a snapshot: from its archive once archived, else live; None if never frozen."""
-    spark = ctx.spark
-    if sinks.exists(spark, f"{_archive_path(ctx)}/stamp={stamp}"):
-        return sinks.read_stamped(spark, _archive_path(ctx), SNAPSHOT_DDL, stamp)
-    if sinks.exists(spark, f"{_snapshot_path(ctx)}/stamp={stamp}"):
-        return sinks.read_stamped(spark, _snapshot_path(ctx), SNAPSHOT_DDL, stamp)
-    return None
+    """Rows of a snapshot: the live ones, from its archive once those are gone; None if never frozen."""
+    if not sinks.exists(ctx.spark, f"{_snapshot_path(ctx)}/stamp={stamp}"):
+        return None
+    live = sinks.read_stamped(ctx.spark, _snapshot_path(ctx), SNAPSHOT_DDL, stamp)
+    if live.isEmpty() and sinks.exists(ctx.spark, f"{_archive_path(ctx)}/stamp={stamp}"):
+        return sinks.read_stamped(ctx.spark, _archive_path(ctx), SNAPSHOT_DDL, stamp)
+    return live
+
+
+def all_snapshots(ctx: Context) -> DataFrame | None:
+    """Rows of all snapshots, live and archived; an archive counts once its live rows are gone."""
+    live = sinks.read_stamped(ctx.spark, _snapshot_path(ctx), SNAPSHOT_DDL)
+    archived = sinks.read_stamped(ctx.spark, _archive_path(ctx), SNAPSHOT_DDL)
+    if archived is None:
+        return live
+    return live.unionByName(archived.join(live.select("stamp").distinct(), "stamp", "left_anti"))
 
 
 def snapshot_rows(ctx: Context, stamp: str | None = None) -> DataFrame:
@@ -171,17 +180,19 @@ SELECT 'restore-{_STAMP_SQL}' AS forecast_run_id, unit_code, category, horizon,
 def archive_snapshot(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
     """Export a snapshot to zstd-compressed Parquet, verify every row, then empty the live snapshot.
 
-    The archive is written once per stamp; an archived snapshot still answers
-    :func:`snapshot_rows`.  Verification compares the two as multisets, so a
-    lost or changed row stops the drop.
+    An archived snapshot still answers :func:`snapshot_rows`.  Verification
+    compares the two as multisets, so a lost or changed row stops the drop.  The
+    live rows are served until they are dropped, and a failed archive is written
+    anew by the next call.
     """
     ctx = Context(spark, folder)
     stamp = _check_stamp(stamp or default_stamp(ctx))
-    live = snapshot_rows(ctx, stamp)
+    snapshot_rows(ctx, stamp)
+    live = sinks.read_stamped(spark, _snapshot_path(ctx), SNAPSHOT_DDL, stamp)
     apath = _archive_path(ctx)
-    if not sinks.exists(spark, f"{apath}/stamp={stamp}"):
+    if not live.isEmpty() or not sinks.exists(spark, f"{apath}/stamp={stamp}"):
         frozen = live.checkpoint(eager=True)
-        (frozen.drop("stamp").withColumn(sinks.LIVE, F.lit(True)).write.mode("errorifexists")
+        (frozen.drop("stamp").withColumn(sinks.LIVE, F.lit(True)).write.mode("overwrite")
          .option("compression", "zstd").parquet(f"{apath}/stamp={stamp}"))
         archived = sinks.read_stamped(spark, apath, SNAPSHOT_DDL, stamp)
         cols = [c for c in frozen.columns]
@@ -201,12 +212,8 @@ ARCHIVE_SNAPSHOT_SQL = with_ctes(_SNAP, "SELECT stamp, unit_code, category, hori
 # -- month close -------------------------------------------------------------------------------------
 
 def _close_inputs(ctx: Context, stamp: str | None) -> tuple[DataFrame, DataFrame]:
-    """Horizon-one snapshot rows and monthly actuals as of the latest month they target."""
-    snap = snapshot_rows(ctx, stamp).filter(F.col("horizon") == 1)
-    last = snap.agg(F.max("target_seq")).collect()[0][0]
-    if last is None:
-        return snap, ctx.actuals.limit(0)
-    return snap, series.monthly_actuals(ctx.cube, ctx.months, int(last), HISTORY)
+    """Horizon-one snapshot rows and the actuals of closed months."""
+    return snapshot_rows(ctx, stamp).filter(F.col("horizon") == 1), ctx.actuals
 
 
 def close_reconciliation(spark: SparkSession, folder: str, stamp: str | None = None, n: int = 50) -> DataFrame:
@@ -219,7 +226,8 @@ _CLOSE_CTE = """
 h1 AS (SELECT * FROM snap WHERE horizon = 1),
 act AS (
   SELECT c.unit AS unit_code, c.category, c.period AS target_period, CAST(sum(c.net) AS DECIMAL(18,2)) AS actual
-  FROM cube c WHERE c.period IN (SELECT target_period FROM h1) GROUP BY ALL),
+  FROM cube c WHERE c.period IN (SELECT target_period FROM h1)
+    AND c.period <= (SELECT period FROM asof_m) GROUP BY ALL),
 j AS (SELECT h1.*, act.actual FROM h1 JOIN act USING (unit_code, category, target_period))"""
 _CLOSE = ["months", "asof_m", "facts", "cube", "preds", "errs", "champion_run", "micro", "champion", "fc"]
 
@@ -335,13 +343,18 @@ def unregistered_or_failed(ctx: Context) -> Column:
     return F.col("model_run_id").isin(ids)
 
 
-def purge_unregistered_predictions(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
-    """Safe delete of predictions whose model run is unregistered or failed; returns the table after it."""
+def delete_predictions(spark: SparkSession, folder: str, predicate: Column | str, stamp: str | None = None) -> DataFrame:
+    """Safe delete of the predictions where ``predicate`` is true; returns the table after it."""
     ctx = Context(spark, folder)
-    safe_delete(ctx, unregistered_or_failed(ctx), stamp)
+    safe_delete(ctx, predicate, stamp)
     return sinks.read_table(spark, prediction_store(ctx))
 
 
+def purge_unregistered_predictions(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
+    """Safe delete of predictions whose model run is unregistered or failed; returns the table after it."""
+    return delete_predictions(spark, folder, unregistered_or_failed(Context(spark, folder)), stamp)
+
+
 SAFE_DELETE_PREDICTIONS_SQL = """
 SELECT * FROM backtest_predictions
 WHERE model_run_id IN (SELECT model_run_id FROM model_runs WHERE status <> 'FAILED')
@@ -419,6 +432,6 @@ def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots and backups with rows, age in days and retention tier (the run's snapshot is taken if absent)."""
     ctx = Context(spark, folder)
     snapshot_rows(ctx)
-    snaps = sinks.read_stamped(spark, _snapshot_path(ctx), SNAPSHOT_DDL)
+    snaps = all_snapshots(ctx)
     backups = sinks.read_stamped(spark, _backup_path(ctx), PREDICTION_DDL)
     return snapshots.inventory(snaps, backups, ctx.today)

@@ -91,23 +91,25 @@ FROM ts
 
 
 def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoder fitted on the first fold's train side, applied to its test side.
+    """Test rows of every fold as an encoder fitted on that fold's train side gives them.
 
     Median imputation, standardisation and one-hot series keys (unseen keys encode
     as zeros).  One row per test row with the assembled vector as an array.
     """
+    from functools import reduce
+
     from pyspark.ml.functions import vector_to_array
 
     ctx = Context(spark, folder)
     ds = features.model_inputs(ctx.stored_training)
-    anchors = bt.fold_anchors(ctx.stored_training)
-    a = anchors[0]
-    train = ds.filter(F.col("target_seq") <= a)
-    test = ds.filter(F.col("anchor_seq") == a)
-    model = bt.encoder(features.feature_columns()).fit(train)
-    return model.transform(test).select(
-        "unit", "category", "anchor_seq", "horizon", F.lit(a).alias("fold_anchor"),
-        vector_to_array("features").alias("features"))
+
+    def fold(a: int) -> DataFrame:
+        model = bt.encoder(features.feature_columns()).fit(ds.filter(F.col("target_seq") <= a))
+        return model.transform(ds.filter(F.col("anchor_seq") == a)).select(
+            "unit", "category", "anchor_seq", "horizon", F.lit(a).alias("fold_anchor"),
+            vector_to_array("features").alias("features"))
+
+    return reduce(DataFrame.unionByName, map(fold, bt.fold_anchors(ctx.stored_training)))
 
 
 def rolling_origin_splits(spark: SparkSession, folder: str) -> DataFrame:

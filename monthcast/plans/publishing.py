@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from monthcast.plans.context import HORIZON, Context
 from monthcast.plans.sql_common import with_ctes
 from monthcast.sources import sinks
 
-DEFAULT_FORECAST_RUN = "forecast-{period}"
-
 
 def champions_frame(ctx: Context) -> DataFrame:
     """The as-of month's GLOBAL champion and SERIES overrides, computed from the prediction history."""
@@ -43,10 +42,16 @@ def assigned(ctx: Context) -> DataFrame:
     return scoring.assign_champions(grid(ctx), champions_frame(ctx), ctx.model_runs, ctx.asof.period)
 
 
+def scored(ctx: Context) -> DataFrame:
+    """Point forecasts from the backtests of the model runs that compete for this as-of month."""
+    runs = ctx.model_runs.filter(F.col("run_id") == ctx.model_run_of_asof()).select("model_run_id").collect()
+    history = ctx.predictions.filter(F.col("model_run_id").isin([r[0] for r in runs]))
+    stats = scoring.backtest_stats(history, ctx.asof.seq)
+    return scoring.point_forecast(assigned(ctx), ctx.actuals, stats, ctx.asof.seq)
+
+
 def banded(ctx: Context) -> DataFrame:
-    stats = scoring.backtest_stats(ctx.predictions, ctx.asof.seq)
-    pf = scoring.point_forecast(assigned(ctx), ctx.actuals, stats, ctx.asof.seq)
-    return scoring.forecast_intervals(pf)
+    return scoring.forecast_intervals(scored(ctx))
 
 
 def score_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,10 +134,7 @@ CHAMPION_ASSIGNMENT_SQL = with_ctes(_BASE, "SELECT unit, category, horizon, mode
 
 def point_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded point forecast per series and horizon from rescaled recent backtests."""
-    ctx = Context(spark, folder)
-    pf = scoring.point_forecast(assigned(ctx), ctx.actuals, scoring.backtest_stats(ctx.predictions, ctx.asof.seq),
-                                ctx.asof.seq)
-    return pf.select("unit", "category", "horizon", "forecast")
+    return scored(Context(spark, folder)).select("unit", "category", "horizon", "forecast")
 
 
 POINT_FORECAST_SQL = with_ctes(_BASE, "SELECT unit, category, horizon, forecast FROM pf", _ASSIGN_CTE)
@@ -151,11 +153,11 @@ PUBLISH_COLUMNS = ["forecast_run_id", "unit", "category", "horizon", "target_per
 
 
 def publish(ctx: Context, forecast_run_id: str | None = None) -> dict:
-    """Score and publish one forecast run; rerunning an id replaces its rows.  Returns row counts."""
-    run = forecast_run_id or DEFAULT_FORECAST_RUN.format(period=ctx.asof.period)
+    """Score and publish one forecast run, a new one by default; rerunning an id replaces its rows.  Returns row counts."""
+    run = forecast_run_id or f"forecast-{ctx.asof.period}-{uuid.uuid4().hex}"
     rows = scoring.publishable(banded(ctx), run, ctx.asof.period, ctx.now).checkpoint(eager=True)
     sinks.replace_slice(rows.drop("forecast_run_id"), ctx.path("forecast"), {"forecast_run_id": run})
-    seg = scoring.disaggregate(rows, ctx.mix, amount="forecast_raw").select(
+    seg = scoring.disaggregate(rows, ctx.mix).select(
         "unit_code", "category", "asof_period", "horizon", "target_period", "target_seq",
         "segment", "level", "share", F.col("forecast_seg").alias("forecast"), "published_at")
     sinks.replace_slice(seg, ctx.path("segment_forecast"), {"forecast_run_id": run})
@@ -240,12 +242,21 @@ def _log_run(ctx: Context, status: str, message: str | None, run_type: str) -> N
     sinks.append_aligned(ev, ctx.path("run_log"))
 
 
+def finished_at(ctx: Context) -> dt.datetime | None:
+    """When this run id last finished all its stages; None if it never did."""
+    log = sinks.read_table(ctx.spark, ctx.path("run_log"))
+    if log is None:
+        return None
+    return log.filter((F.col("run_id") == ctx.run_id) & (F.col("status") == "SUCCEEDED")).agg(F.max("updated_at")).first()[0]
+
+
 def run_monthly(ctx: Context, run_type: str = "MONTHLY", resume: bool = True) -> DataFrame:
     """Eligibility, actuals, mix, budget and training set for one run id, with a run record.
 
-    Each finished stage is recorded with its row count; a restarted run skips
-    stages already recorded as done for the same run id, and a stage rerun
-    replaces its slices rather than adding to them.  A failing stage records the
+    Each finished stage is recorded with its row count.  A run that stopped
+    midway goes on after its last finished stage; one that had finished is built
+    anew, so restated facts count.  A stage rerun replaces its slices rather than
+    adding to them.  A failing stage records the
     run as FAILED with the error and re-raises.
     """
     spark = ctx.spark
@@ -254,7 +265,9 @@ def run_monthly(ctx: Context, run_type: str = "MONTHLY", resume: bool = True) ->
     if resume:
         prior = sinks.read_table(spark, stage_path)
         if prior is not None:
-            for r in prior.filter((F.col("run_id") == ctx.run_id) & (F.col("status") == "SUCCEEDED")).collect():
+            since = finished_at(ctx) or dt.datetime(1970, 1, 1)
+            own = (F.col("run_id") == ctx.run_id) & (F.col("status") == "SUCCEEDED") & (F.col("updated_at") > F.lit(since))
+            for r in prior.filter(own).collect():
                 done[r["stage"]] = int(r["rows"])
     _log_run(ctx, "STARTED", None, run_type)
     try:
@@ -263,12 +276,12 @@ def run_monthly(ctx: Context, run_type: str = "MONTHLY", resume: bool = True) ->
                 continue
             n = _stage_rows(ctx, stage)
             done[stage] = n
-            rec = spark.createDataFrame([(ctx.run_id, stage, n, "SUCCEEDED", ctx.now)],
+            rec = spark.createDataFrame([(ctx.run_id, stage, n, "SUCCEEDED", dt.datetime.now())],
                                         "run_id string, stage string, rows bigint, status string, "
                                         "updated_at timestamp_ntz")
             sinks.append_aligned(rec, stage_path)
     except Exception as err:
-        _log_run(ctx, "FAILED", f"{type(err).__name__}: {err}"[:2000], run_type)
+        _log_run(ctx, "FAILED", f"{type(err).__name__}: {err}", run_type)
         raise
     _log_run(ctx, "SUCCEEDED", json.dumps({s.lower(): {"rows": done[s]} for s in STAGES}), run_type)
     return spark.createDataFrame([(ctx.run_id, s, done[s], "SUCCEEDED") for s in STAGES],

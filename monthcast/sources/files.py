@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write text as it is: blanks at its ends and line breaks stay."""
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV with a header and an explicit schema (keys such as unit codes stay text)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).option("multiLine", True).schema(schema).csv(path)

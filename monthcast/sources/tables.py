@@ -95,5 +95,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 def warehouse_for(spark: SparkSession, source_folder: str) -> str:
     """Folder for the engine's tables built from one input folder, under the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:12]
+    source = source_folder.rstrip("/") if "://" in source_folder else os.path.abspath(source_folder)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/monthcast_warehouse/{tag}"

@@ -73,8 +73,18 @@ def test_inventory_tiers(spark, folder):
     assert rows[("SNAPSHOT", "20240101-old")]["tier"] == "COLD"
     assert rows[("SNAPSHOT", "20240101-old")]["age_days"] == 771
     assert rows[("SNAPSHOT", "20250101-old")]["tier"] == "WARM"
-    # An archived snapshot is no longer live and so is not listed.
-    assert ("SNAPSHOT", lc.default_stamp(ctx)) not in rows
+    # An archived snapshot stays in the list.
+    assert rows[("SNAPSHOT", lc.default_stamp(ctx))]["rows"] == lc.snapshot_rows(ctx).count()
+
+
+def test_failed_archive_is_not_served(spark, folder):
+    ctx = Context(spark, folder)
+    stamp = lc.freeze(ctx, "20260101-cut")
+    rows = lc.snapshot_rows(ctx, stamp).count()
+    # An archive that lost rows on the way.
+    lc.sinks.write_stamp_once(lc.snapshot_rows(ctx, stamp).limit(1), ctx.path("snapshot_archive"), stamp)
+    assert lc.snapshot_rows(ctx, stamp).count() == rows
+    assert lc.archive_snapshot(spark, folder, stamp).count() == rows
 
 
 def test_safe_delete_needs_a_predicate(spark, folder):

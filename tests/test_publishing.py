@@ -15,7 +15,6 @@ CASES = [
     ("champion_assignment", pub.CHAMPION_ASSIGNMENT_SQL),
     ("point_forecast", pub.POINT_FORECAST_SQL),
     ("forecast_intervals", pub.FORECAST_INTERVALS_SQL),
-    ("publish_forecast", pub.PUBLISH_FORECAST_SQL),
     ("segment_forecast", pub.SEGMENT_FORECAST_SQL),
 ]
 
@@ -25,6 +24,11 @@ def test_matches_reference_sql(spark, sf001, name, sql):
     assert_matches(getattr(pub, name)(spark, sf001), sf001, sql, rel=1e-6, abs_=0.011)
 
 
+def test_published_run_matches_reference_sql(spark, sf001):
+    got = pub.publish_forecast(spark, sf001, "forecast-202512")
+    assert_matches(got, sf001, pub.PUBLISH_FORECAST_SQL, rel=1e-6, abs_=0.011)
+
+
 def test_republishing_replaces_rows(spark, sf001):
     first = pub.publish_forecast(spark, sf001, "rerun-check").count()
     second = pub.publish_forecast(spark, sf001, "rerun-check").count()
@@ -46,3 +50,23 @@ def test_monthly_run_records_stages(spark, sf001):
     assert all(r["status"] == "SUCCEEDED" and r["rows"] > 0 for r in out)
     again = pub.monthly_forecast_run(spark, sf001).collect()
     assert [r["rows"] for r in again] == [r["rows"] for r in out]
+
+
+def test_finished_run_is_built_anew_and_a_stopped_one_resumes(spark, sf0001, monkeypatch):
+    built = []
+
+    def build(ctx, stage):
+        if stage == "BUDGET" and len(built) == 3:
+            raise RuntimeError("stopped")
+        built.append(stage)
+        return 1
+
+    monkeypatch.setattr(pub, "_stage_rows", build)
+    ctx = Context(spark, sf0001, run_id="stopped-once")
+    with pytest.raises(RuntimeError):
+        pub.run_monthly(ctx)
+    built.append("stop")
+    pub.run_monthly(ctx)
+    assert built == [*pub.STAGES[:3], "stop", *pub.STAGES[3:]]
+    pub.run_monthly(ctx)
+    assert built[-5:] == pub.STAGES
