@@ -30,7 +30,7 @@ LEAF = 512
 CALIBRATION = 64
 #: Share of true neighbours that the visited leaves must hold for these queries.
 RECALL = 0.97
-#: Vectors of one leaf that are searched together; fuller leaves are split.
+#: Vectors, and queries, that one task holds at once: neighbouring leaves share a shelf, and a fuller leaf has several.
 SHELF = 20_000
 #: Distances computed at once.
 BLOCK = 250_000
@@ -180,6 +180,18 @@ def visits_needed(tree: Tree, sizes: dict[int, int], queries: np.ndarray, wanted
     return int(np.quantile(depth, RECALL, method="higher")) + 1 if depth else 1
 
 
+def shelves(sizes: dict[int, int]) -> dict[int, range]:
+    """The shelves that each leaf's vectors stand on."""
+    out, used, room = {}, 0, 0
+    for leaf, n in sorted(sizes.items()):
+        if n > room:
+            first, used = used, used - (-n // SHELF)
+            out[leaf], room = range(first, used), max(0, SHELF - n)
+        else:
+            out[leaf], room = range(used - 1, used), room - n
+    return out
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     """Search all ``vectors`` (vec_id, embedding) for the neighbours of those where column ``is_query`` is true.
 
@@ -221,37 +233,43 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
             wanted[row["query_id"]].append(row["leaf"])
         budget = visits_needed(tree, sizes, asking, [wanted[int(i)] for i in ids])
 
-    plan = spark.sparkContext.broadcast((sizes, budget))
+    places = shelves(sizes)
+    plan = spark.sparkContext.broadcast((sizes, places, budget))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, budget = plan.value
+        sizes, places, budget = plan.value
         for batch in batches:
             for i, point in enumerate(_matrix(batch.column(1)) if batch.num_rows else []):
-                leaves, seen = [], 0
+                leaves: dict[int, list[int]] = {}
+                seen = 0
                 for leaf in shared.value.best_bins(point):
-                    if leaf in sizes:
-                        leaves.append(leaf)
-                        seen += sizes[leaf]
+                    for shelf in places.get(leaf, ()):
+                        leaves.setdefault(shelf, []).append(leaf)
+                    seen += sizes.get(leaf, 0)
                     if seen >= max(budget, k + 1):
                         break
                 own = batch.slice(i, 1).take(pa.array([0] * len(leaves)))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(leaves, pa.int64())],
-                                                 names=["vec_id", "embedding", "leaf"])
-
-    # Fuller leaves stand on several shelves; a query that visits the leaf looks at each of them.
-    def with_shelves(rows: DataFrame) -> DataFrame:
-        shelves = spark.createDataFrame([(leaf, -(-n // SHELF)) for leaf, n in sizes.items()], "leaf long, shelves int")
-        return rows.join(F.broadcast(shelves), "leaf")
-
-    visits = (with_shelves(queries.mapInArrow(visit, "vec_id long, embedding array<double>, leaf long"))
-              .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.col("shelves") - 1))))
-    held = with_shelves(index).withColumn("shelf", F.pmod(F.xxhash64("vec_id"), F.col("shelves")).cast("int"))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(list(leaves), pa.int32()), pa.array(list(leaves.values()), pa.list_(pa.int64()))],
+                    names=["vec_id", "embedding", "shelf", "leaves"])
+
+    # Very many queries come in several turns, each to its own copy of the shelves.
+    turns = F.lit(-(-asked // SHELF) or 1)
+    visits = (queries.mapInArrow(visit, "vec_id long, embedding array<double>, shelf int, leaves array<long>")
+              .withColumn("turn", F.pmod(F.xxhash64("vec_id"), turns).cast("int")))
+    layout = spark.createDataFrame([(leaf, own.start, len(own)) for leaf, own in places.items()], "leaf long, first int, parts int")
+    held = (index.join(F.broadcast(layout), "leaf")
+            .withColumn("shelf", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int"))
+            .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1))))
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or there.empty:
-            return nearest_in(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), k)
-        return nearest_in(np.stack(asking["embedding"]), asking["vec_id"].to_numpy(), np.stack(there["embedding"]),
-                          there["vec_id"].to_numpy(), k)
-
-    found = visits.groupBy("leaf", "shelf").cogroup(held.groupBy("leaf", "shelf")).applyInPandas(search, _FOUND)
+        found = [nearest_in(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), k)]
+        for leaf, own in there.groupby("leaf"):
+            here = asking[[leaf in leaves for leaves in asking["leaves"]]]
+            if len(here):
+                found.append(nearest_in(np.stack(here["embedding"]), here["vec_id"].to_numpy(), np.stack(own["embedding"]),
+                                        own["vec_id"].to_numpy(), k))
+        return pd.concat(found).sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(k)
+
+    found = visits.groupBy("turn", "shelf").cogroup(held.groupBy("turn", "shelf")).applyInPandas(search, _FOUND)
     return ranked(found, k).select("query_id", "rank", "vec_id", "score")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from monthcast.llm import fuse_filter, length_buckets, mixing, recurrent_model, web_archives
+from monthcast.llm import fuse_filter, length_buckets, mixing, recurrent_model, vector_tree, web_archives
 from monthcast.llm.chat_templates import Controls, TemplateError, compiled
 from monthcast.llm.conversations import conversation_digests, formatted
 from monthcast.llm.exact_duplicates import exact_duplicates
@@ -242,3 +242,9 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
     kept = {r["doc_id"] for r in corpus_pipeline.without_copies(spark, docs, str(tmp_path)).collect()}
     assert 6 in kept and not kept & {7, 9}
+
+
+def test_leaves_share_shelves_and_full_ones_have_several():
+    size = vector_tree.SHELF
+    got = vector_tree.shelves({0: size // 4, 1: size // 2, 2: 2 * size + 1, 3: 5, 4: size})
+    assert got == {0: range(1), 1: range(1), 2: range(1, 4), 3: range(4, 5), 4: range(5, 6)}
