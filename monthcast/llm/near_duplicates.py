@@ -14,7 +14,9 @@ Large groups never yield all their pairs.  Documents with the same set are one
 from the start.  Each band's bucket then links its members to one of them, and
 what has grown together is not compared again.  Only members of one bucket that
 are still apart are held against each other, by one bit from each of DIGEST_BITS
-further hash functions, so that documents below the threshold hardly make a pair.
+further hash functions.  This finds the documents, not the pairs, that may have a
+partner; only they get a digest of FINE_BITS, precise enough that documents just
+below the threshold hardly make a pair.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ MARGIN = 4.0
 CENTRE_ROUNDS = 3
 #: Bits of the digest that tells apart documents near the threshold.
 DIGEST_BITS = 2048
+#: Bits of the digest for documents that the shorter one leaves open.
+FINE_BITS = 8 * DIGEST_BITS
 #: Members of a bucket that are held against each other in one task; a fuller bucket is compared in pairs of blocks.
 BLOCK = 1000
 
@@ -138,41 +142,48 @@ def band_keys(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "sketch").mapInArrow(keys, "key long, band int, doc_id long")
 
 
-def digests(docs: DataFrame, k: int) -> DataFrame:
-    """``doc_id`` and ``digest``: one bit of the smallest hash under each of DIGEST_BITS functions, for texts with words."""
+def digests(docs: DataFrame, k: int, bits: int) -> DataFrame:
+    """``doc_id`` and ``digest``: one bit of the smallest hash under each of ``bits`` functions, for texts with words.
+
+    ``bits`` is a multiple of DIGEST_BITS.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, shingles, at in shingle_hashes(batch.column(1), k):
                 full = np.flatnonzero(np.diff(at))
                 if len(full):
-                    least = least_hashes(shingles, np.append(at[:-1][full], at[-1]), DIGEST_BITS, seed=21)
-                    bits = mixed(least.astype(np.uint64)) & np.uint64(1)
-                    values = [row.tobytes() for row in np.packbits(bits.astype(np.uint8), axis=0).T]
+                    ends, parts = np.append(at[:-1][full], at[-1]), []
+                    for part in range(bits // DIGEST_BITS):
+                        least = least_hashes(shingles, ends, DIGEST_BITS, seed=21 + part)
+                        parts.append(np.packbits((mixed(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=0))
+                    values = [row.tobytes() for row in np.concatenate(parts).T]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + i)), pa.array(values, pa.binary())],
                                                      names=["doc_id", "digest"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "doc_id long, digest binary")
 
 
-def digest_limit(threshold: float) -> int:
+def digest_limit(threshold: float, bits: int) -> int:
     """Most bits in which digests of a pair at ``threshold`` differ, MARGIN standard errors above the mean."""
     unlike = (1 - threshold) / 2
-    return int(DIGEST_BITS * unlike + MARGIN * np.sqrt(DIGEST_BITS * unlike * (1 - unlike))) + 1
+    return int(bits * unlike + MARGIN * np.sqrt(bits * unlike * (1 - unlike))) + 1
 
 
 def close_pairs(band: int, ids: np.ndarray, components: np.ndarray, digests: np.ndarray, sketches: np.ndarray,
-                second: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a bucket's members that are apart and differ in at most ``limit`` bits.
+                sizes: np.ndarray, second: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a bucket's members that are apart and may reach ``threshold`` by digest and by sketch.
 
     With both false and true in ``second``, one of each makes a pair.  A pair
     that shares several bands counts in the first of them.
     """
     rows = np.flatnonzero(~second) if second.any() and not second.all() else np.arange(len(ids))
     columns = np.flatnonzero(second) if len(rows) < len(ids) else rows
+    limit = digest_limit(threshold, 64 * digests.shape[1])
+    step = max(1, 1024 // digests.shape[1])
     left, right = [], []
-    for i in range(0, len(rows), 32):
-        some = rows[i:i + 32]
+    for i in range(0, len(rows), step):
+        some = rows[i:i + step]
         apart = np.bitwise_count(digests[some, None] ^ digests[None, columns]).sum(axis=2, dtype=np.int64) <= limit
         apart &= components[some, None] != components[None, columns]
         if columns is rows:
@@ -180,19 +191,20 @@ def close_pairs(band: int, ids: np.ndarray, components: np.ndarray, digests: np.
         x, y = np.nonzero(apart)
         x, y = some[x], columns[y]
         shared = (sketches[x] == sketches[y]).reshape(-1, BANDS, ROWS).all(axis=2)
-        first = shared.argmax(axis=1) == band
-        left.append(x[first])
-        right.append(y[first])
+        fits = (shared.argmax(axis=1) == band) & may_reach(threshold, sketches[x], sketches[y], sizes[x], sizes[y])
+        left.append(x[fits])
+        right.append(y[fits])
     a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
     return np.minimum(a, b), np.maximum(a, b)
 
 
-def pairs_apart(members: DataFrame, threshold: float) -> DataFrame:
+def pairs_apart(members: DataFrame, threshold: float, ends_only: bool = False) -> DataFrame:
     """Pairs (a, b) in one bucket but not in one component that may reach ``threshold``.
 
-    ``members`` has key, band, doc_id, component, digest and sketch.
+    ``members`` has key, band, doc_id, component, digest, sketch and n_shingles.
+    ``ends_only`` gives the ``doc_id`` of documents in such pairs instead, once for
+    each block that finds them.
     """
-    limit = digest_limit(threshold)
     blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (members.join(blocks, "key").withColumn("own", own)
@@ -211,9 +223,13 @@ def pairs_apart(members: DataFrame, threshold: float) -> DataFrame:
             ends = np.flatnonzero(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(axis=0)))
             ids, components, second = number("doc_id"), number("component"), (number("own") == marks[2]) & (marks[1] != marks[2])
             digests, sketches, band = bits("digest", "<u8"), bits("sketch", "<u2"), number("band")
-            out = [close_pairs(int(band[x]), ids[x:y], components[x:y], digests[x:y], sketches[x:y], second[x:y], limit)
+            sizes = number("n_shingles").astype(float)
+            out = [close_pairs(int(band[x]), ids[x:y], components[x:y], digests[x:y], sketches[x:y], sizes[x:y], second[x:y],
+                               threshold)
                    for x, y in zip(ends, np.append(ends[1:], len(rows)), strict=True) if y - x > 1]
             columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2
+            if ends_only:
+                return pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(columns)))], names=["doc_id"])
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b"])
 
         for batch in batches:
@@ -233,7 +249,8 @@ def pairs_apart(members: DataFrame, threshold: float) -> DataFrame:
             yield found(pa.Table.from_batches(held))
 
     ordered = dealt.repartition(*group).sortWithinPartitions(*group)
-    return ordered.select(*group, "own", "band", "doc_id", "component", "digest", "sketch").mapInArrow(compare, "a long, b long")
+    return ordered.select(*group, "own", "band", "doc_id", "component", "digest", "sketch", "n_shingles").mapInArrow(
+        compare, "doc_id long" if ends_only else "a long, b long")
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -247,18 +264,22 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return (agree - chance) / (1 - chance)
 
 
+def may_reach(threshold: float, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether set sizes and the estimate from sketches leave room for a similarity of ``threshold``."""
+    slack = MARGIN * np.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
+    fits = np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b)
+    return fits & (estimated_similarity(a, b, n_a, n_b) >= threshold - slack)
+
+
 def likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose estimate leaves room for a similarity of ``threshold``."""
-    slack = MARGIN * np.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         if a.empty:
             return pd.Series([], dtype=bool)
         x, y = (np.frombuffer(b"".join(s), dtype="<u2").reshape(len(s), -1) for s in (a, b))
-        n, m = n_a.to_numpy(float), n_b.to_numpy(float)
-        fits = np.minimum(n, m) >= threshold * np.maximum(n, m)
-        return pd.Series(fits & (estimated_similarity(x, y, n, m) >= threshold - slack))
+        return pd.Series(may_reach(threshold, x, y, n_a.to_numpy(float), n_b.to_numpy(float)))
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"),
@@ -336,13 +357,19 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
             pairs = members.join(centre, "key").where("component != centre_component").select(
                 F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         else:
-            open_ids = stored(members.select("doc_id").distinct(), "open")
-            members = members.join(stored(digests(stored(rows_perhaps_in(docs.select("doc_id", "text"), open_ids), "texts"), k), "digests"), "doc_id")
-            pairs = pairs_apart(members.join(classes.select("doc_id", "sketch"), "doc_id"), percent / 100)
+            members = stored(members.join(classes.select("doc_id", "sketch", "n_shingles"), "doc_id"), "members")
+            texts, ids = docs.select("doc_id", "text"), members.select("doc_id").distinct()
+            for bits in (DIGEST_BITS, FINE_BITS):
+                texts = stored(rows_perhaps_in(texts, stored(ids, "open")), "texts")
+                marked = members.join(stored(digests(texts, k, bits), "digests"), "doc_id")
+                ids = pairs_apart(marked, percent / 100, ends_only=True).distinct()
+            pairs = pairs_apart(marked, percent / 100)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(likely(pairs, classes, percent / 100), "candidates")
+        if turn < CENTRE_ROUNDS:
+            pairs = likely(pairs, classes, percent / 100)
+        pairs = stored(pairs, "candidates")
         found = stored(confirmed(pairs, docs, k, percent), "links")
         tested = pairs if tested is None else tested.unionByName(pairs)
         if label is None:
