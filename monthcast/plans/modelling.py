@@ -336,8 +336,8 @@ def recent_trend(spark: SparkSession, folder: str, model_run_id: str | None = No
 
 def champion_model_run(ctx: Context) -> str:
     """The global champion model run of the as-of month's run, over the given predictions."""
-    m = metrics_long_frame(ctx)
-    row = metrics.global_champion(m, ctx.model_runs, ctx.model_run_of_asof()).collect()
+    run = ctx.model_run_of_asof()
+    row = metrics.global_champion(metrics_long_frame(ctx, run), ctx.model_runs, run).collect()
     if not row:
         raise ValueError("no successful model run to choose a champion from")
     return row[0]["model_run_id"]
@@ -386,8 +386,11 @@ macro AS (
 METRICS_MACRO_SQL = with_ctes(["preds", "errs"], "SELECT * FROM macro", _MACRO_CTE)
 
 
-def metrics_long_frame(ctx: Context) -> DataFrame:
+def metrics_long_frame(ctx: Context, run_id: str | None = None) -> DataFrame:
+    """Long metrics of all registered model runs, or only of those that belong to ``run_id``."""
     e = _errors(ctx)
+    if run_id is not None:
+        e = e.filter(F.col("run_id") == run_id)
     return metrics.metrics_long(metrics.metrics_micro(e), metrics.metrics_macro(e), ctx.now)
 
 
@@ -396,11 +399,8 @@ def metrics_long(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     rows = metrics_long_frame(ctx).checkpoint(eager=True)
     path = ctx.path("metrics")
-    runs = [r[0] for r in rows.select("model_run_id").distinct().collect()]
-    for run in runs:
-        sinks.replace_slice(rows.filter(F.col("model_run_id") == run).drop("model_run_id"), path,
-                            {"model_run_id": run})
-    stored = sinks.read_table(spark, path).filter(F.col("model_run_id").isin(runs))
+    sinks.replace_slices(rows, path, "model_run_id")
+    stored = sinks.read_table(spark, path).join(rows.select("model_run_id").distinct(), "model_run_id", "left_semi")
     return stored.select("model_run_id", "scope", "metric", "horizon", "series_agg", "value")
 
 
@@ -435,8 +435,8 @@ WHERE rn = 1 ORDER BY wape, candidate
 def global_champion(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The run's champion by lowest overall pooled WAPE, upserted into the champions table."""
     ctx = Context(spark, folder)
-    champ = metrics.global_champion(metrics_long_frame(ctx), ctx.model_runs,
-                                    run_id or ctx.model_run_of_asof(), ctx.now)
+    run = run_id or ctx.model_run_of_asof()
+    champ = metrics.global_champion(metrics_long_frame(ctx, run), ctx.model_runs, run, ctx.now)
     keys = ["asof_period", "scope", "unit", "category"]
     sinks.upsert(ctx.path("champions"), champ, keys, update_matches=True)
     return champ.select("unit", "category", "asof_period", "scope", "model_run_id", "metric", "evidence")

@@ -24,8 +24,8 @@ from monthcast.sources import sinks
 
 def champions_frame(ctx: Context) -> DataFrame:
     """The as-of month's GLOBAL champion and SERIES overrides, computed from the prediction history."""
-    m = modelling.metrics_long_frame(ctx)
-    glob = metrics.global_champion(m, ctx.model_runs, ctx.model_run_of_asof(), ctx.now)
+    run = ctx.model_run_of_asof()
+    glob = metrics.global_champion(modelling.metrics_long_frame(ctx, run), ctx.model_runs, run, ctx.now)
     champ = glob.select("model_run_id").collect()[0][0]
     over = metrics.series_overrides(modelling._errors(ctx), champ, modelling._challengers(ctx, champ))
     series = over.select(F.col("unit_code").alias("unit"), "category",
@@ -309,9 +309,7 @@ def backtest_and_select(spark: SparkSession, folder: str,
     errors = metrics.prediction_errors(preds, registry)
     m = metrics.metrics_long(metrics.metrics_micro(errors), metrics.metrics_macro(errors), ctx.now)
     m = m.checkpoint(eager=True)
-    for run in runs:
-        sinks.replace_slice(m.filter(F.col("model_run_id") == run).drop("model_run_id"), ctx.path("metrics"),
-                            {"model_run_id": run})
+    sinks.replace_slices(m, ctx.path("metrics"), "model_run_id")
     champ = metrics.global_champion(m, registry, ctx.run_id, ctx.now)
     sinks.upsert(ctx.path("champions"), champ, ["asof_period", "scope", "unit", "category"], update_matches=True)
     winner = champ.select("model_run_id").collect()[0][0]

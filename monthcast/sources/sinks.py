@@ -68,6 +68,12 @@ def replace_slice(df: DataFrame, path: str, slice_values: dict[str, object]) ->
         .parquet(path))
 
 
+def replace_slices(df: DataFrame, path: str, key: str) -> None:
+    """Replace, in one write, the slices of every ``key`` value in ``df``; slices without rows in it stay."""
+    body = df.select(*[c for c in df.columns if c != key], F.lit(True).alias(LIVE), F.col(key).cast("string").alias(key))
+    body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+
+
 def read_slice(spark: SparkSession, path: str, slice_values: dict[str, object]) -> DataFrame:
     df = read_table(spark, path)
     if df is None:

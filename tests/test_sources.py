@@ -1,11 +1,11 @@
-"""Exchange files and labels with unusual text."""
+"""Exchange files, labels with unusual text, and replaced slices of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import period_from_labels
-from monthcast.sources import files
+from monthcast.sources import files, sinks
 
 
 def test_csv_keeps_blanks_and_line_breaks(spark, tmp_path):
@@ -19,3 +19,12 @@ def test_labels_too_large_for_a_period_are_null(spark):
     rows = spark.createDataFrame([("2024", "07"), ("99999999", "1"), ("n/a", "1")], "y string, m string")
     got = rows.select(period_from_labels(F.col("y"), F.col("m")).alias("p")).collect()
     assert [r["p"] for r in got] == [202407, None, None]
+
+
+def test_slices_with_new_rows_are_replaced_and_others_stay(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "run string, value int")
+    sinks.replace_slices(rows(("a", 1), ("a", 2), ("b", 3)), path, "run")
+    sinks.replace_slices(rows(("a", 4), ("c", 5)), path, "run")
+    got = {(r["run"], r["value"]) for r in sinks.read_table(spark, path).collect()}
+    assert got == {("a", 4), ("b", 3), ("c", 5)}
