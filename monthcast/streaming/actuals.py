@@ -70,13 +70,13 @@ def apply_batch(lines: DataFrame, batch_id: int, months: DataFrame, store: str,
 
 
 def start(spark: SparkSession, landing: str, months: DataFrame, store: str, checkpoint: str,
-          schema=None, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+          schema=None, files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``landing`` into the actuals table under ``store``.
 
     ``available_now`` processes every file present and stops (a scheduled
     catch-up); otherwise the query keeps running and picks up new files.
-    Files are taken oldest first, ``files_per_batch`` at a time, so lines are
-    applied in the order they were loaded.
+    Files are taken oldest first, at most ``files_per_batch`` at a time: enough that
+    a catch-up adds few small files to the delta log, and few enough to finish soon.
     """
     schema = schema or spark.read.parquet(landing).schema
     cal = months.select("period", "seq", "fiscal_year", "fiscal_month", "month_start", "month_end").cache()
