@@ -1,18 +1,19 @@
 """A gated recurrent language model for whole documents.
 
-Words are the tokens, with one end token per document.  The commonest words make
-up the output vocabulary, split into classes of equal size: the network predicts
-a word's class and then the word within it.  Other words are predicted as "rare"
-and told apart by their smoothed counts, so the score is a probability over all
-texts.
-
-Training is data-parallel: every partition runs truncated backpropagation over
-its share of the training documents and the weights are averaged, a few times
-over.  Word counts cover the whole training corpus.
+Words are the tokens, with one end token per document.  The commonest words
+make up the vocabulary.  It is split into
+classes, small ones for common words: the network predicts a word's class and
+then the word within it.  Other words are predicted as "rare" and told apart by
+their smoothed counts, so the score is a probability over all texts.
+
+Training is data-parallel and reads every training document once: in each round
+all partitions run truncated backpropagation over their part of the round's
+documents, and the weights are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from monthcast.llm.storage import stored
 from monthcast.llm.words import blocks, split_words, text_bytes
 
-CLASSES, CLASS_SIZE = 32, 32
-VOCABULARY = CLASSES * CLASS_SIZE
+VOCABULARY = 1024
 END, RARE = 0, 1
 EMBEDDING, HIDDEN = 16, 16
-#: Words over which an error is carried back, and parallel lanes of training text.
-WINDOW, LANES = 16, 64
+#: Words over which an error is carried back, and parallel lanes of training text; short texts get fewer lanes,
+#: so that the weights still change STEPS times.
+WINDOW, LANES, STEPS = 16, 512, 64
+#: Rows of a softmax worked on at once, so that they stay in the processor's cache.
+ROWS = 1024
 RATE = 0.01
-#: Averaging rounds; each learns from other documents, and all together from one document in SHARE.
-ROUNDS, SHARE = 3, 10
+#: Averaging rounds; each learns from other documents, and all together from every one.
+ROUNDS = 3
 #: A word makes up at least one in FREQUENT tokens to be looked up in memory, so there are at most that many.
 FREQUENT = 1 << 20
 #: Words whose counts a task adds up before it passes them on, and texts' words scored side by side.
@@ -77,34 +80,53 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def first_weights(frequency: np.ndarray, seed: int = 5) -> Weights:
-    """Small random weights; the biases alone give each word its frequency."""
+    """Small random weights; the biases alone give each word its frequency.
+
+    Not learned are "starts": the first word of each class.  Words come in falling
+    order of frequency, and a class is about as large as makes the work for a word,
+    over all classes and the words of its own, smallest on average.
+    """
     rng = np.random.default_rng(seed)
-    share = ((frequency + 0.5) / (frequency + 0.5).sum()).reshape(CLASSES, CLASS_SIZE)
+    share = (frequency + 0.5) / (frequency + 0.5).sum()
+    starts = np.unique(np.floor(np.cumsum(np.sqrt(share))), return_index=True)[1]
+    classes = np.add.reduceat(share, starts)
     near_zero = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     return {
-        "embed": near_zero(VOCABULARY, EMBEDDING), "enter": near_zero(EMBEDDING, 3 * HIDDEN),
+        "starts": starts, "embed": near_zero(len(share), EMBEDDING), "enter": near_zero(EMBEDDING, 3 * HIDDEN),
         "recur": near_zero(HIDDEN, 3 * HIDDEN), "gate": np.zeros(3 * HIDDEN, np.float32),
-        "to_class": np.zeros((HIDDEN, CLASSES), np.float32), "class": np.log(share.sum(axis=1)).astype(np.float32),
-        "to_word": np.zeros((CLASSES, HIDDEN, CLASS_SIZE), np.float32),
-        "word": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)}
+        "to_class": np.zeros((HIDDEN, len(starts)), np.float32), "class": np.log(classes).astype(np.float32),
+        "to_word": np.zeros((len(share), HIDDEN), np.float32), "word": np.log(share).astype(np.float32)}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _advance(weights: Weights, entering: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One gated step: the new state, and what its gradient needs."""
-    turned = state @ weights["recur"]
-    gates = _sigmoid(entering[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN])
-    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(entering[:, 2 * HIDDEN:] + reset * turned[:, 2 * HIDDEN:])
-    return fresh + update * (state - fresh), update, reset, fresh, turned[:, 2 * HIDDEN:]
+def _entering(weights: Weights, words: np.ndarray) -> np.ndarray:
+    """What each word adds to the gates; as in all arrays below, units come first, so that they lie together."""
+    return weights["enter"].T @ weights["embed"][words].T + weights["gate"][:, None]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _advance(weights: Weights, entering: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One gated step: the new state, and what its gradient needs."""
+    turned = weights["recur"].T @ state
+    gates = _sigmoid(entering[:2 * HIDDEN] + turned[:2 * HIDDEN])
+    update, reset = gates[:HIDDEN], gates[HIDDEN:]
+    fresh = np.tanh(entering[2 * HIDDEN:] + reset * turned[2 * HIDDEN:])
+    return fresh + update * (state - fresh), update, reset, fresh, turned[2 * HIDDEN:]
+
+
+def _chosen(x: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:
+    """Log softmax of each column of ``x`` at ``chosen``; when learning, ``x`` becomes the loss's gradient."""
+    columns = np.arange(x.shape[1])
+    x -= x.max(axis=0)
+    out = x[chosen, columns]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    if learning:
+        x /= total
+        x[chosen, columns] -= 1
+    return out - np.log(total)
 
 
 def _log_probabilities(weights: Weights, states: np.ndarray, words: np.ndarray, back: Weights | None = None) -> np.ndarray:
@@ -112,78 +134,88 @@ def _log_probabilities(weights: Weights, states: np.ndarray, words: np.ndarray,
 
     With ``back``, the loss's gradients are put there, "states" among them.
     """
-    group, member = np.divmod(words, CLASS_SIZE)
-    rows = np.arange(len(words))
-    classes = _log_softmax(states @ weights["to_class"] + weights["class"])
-    out = classes[rows, group]
-    if back is not None:
-        error = np.exp(classes)
-        error[rows, group] -= 1
-        back["to_class"], back["class"] = states.T @ error, error.sum(axis=0)
-        back["states"] = error @ weights["to_class"].T
-        back["to_word"], back["word"] = np.zeros_like(weights["to_word"]), np.zeros_like(weights["word"])
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        own = order[ends[c]:ends[c + 1]]
-        if not len(own):
-            continue
-        inside = _log_softmax(states[own] @ weights["to_word"][c] + weights["word"][c])
-        at = np.arange(len(own))
-        out[own] += inside[at, member[own]]
-        if back is not None:
-            error = np.exp(inside)
-            error[at, member[own]] -= 1
-            back["to_word"][c], back["word"][c] = states[own].T @ error, error.sum(axis=0)
-            back["states"][own] += error @ weights["to_word"][c].T
+    starts, learning = weights["starts"], back is not None
+    group = np.searchsorted(starts, words, side="right") - 1
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    group, words, states = group[order], words[order], states[:, order]
+    found = np.empty(len(words), dtype=np.float32)
+    if learning:
+        back |= {k: np.zeros_like(weights[k]) for k in ("to_class", "class", "to_word", "word")}
+        to_states = np.empty_like(states)
+    for i in range(0, len(words), ROWS):
+        part = slice(i, i + ROWS)
+        x = weights["to_class"].T @ states[:, part] + weights["class"][:, None]
+        found[part] = _chosen(x, group[part], learning)
+        if learning:
+            back["to_class"] += states[:, part] @ x.T
+            back["class"] += x.sum(axis=1)
+            to_states[:, part] = weights["to_class"] @ x
+    ends = np.searchsorted(group, np.arange(len(starts) + 1))
+    for c, (a, b) in enumerate(zip(starts, [*starts[1:], len(weights["word"])], strict=True)):
+        for i in range(ends[c], ends[c + 1], ROWS) if b - a > 1 else ():
+            part = slice(i, min(i + ROWS, ends[c + 1]))
+            x = weights["to_word"][a:b] @ states[:, part] + weights["word"][a:b, None]
+            found[part] += _chosen(x, words[part] - a, learning)
+            if learning:
+                back["to_word"][a:b] += x @ states[:, part].T
+                back["word"][a:b] += x.sum(axis=1)
+                to_states[:, part] += weights["to_word"][a:b].T @ x
+    out = np.empty_like(found)
+    out[order] = found
+    if learning:
+        back["states"] = np.empty_like(states)
+        back["states"][:, order] = to_states
     return out
 
 
 def window_gradients(weights: Weights, previous: np.ndarray, words: np.ndarray,
                      state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
-    """Loss and gradients of one window (step, lane), and the state after it.
+    """Loss and gradients of one window (step, lane), and the state (lane, unit) after it.
 
     ``previous`` holds the word before each of ``words``; after an end token the
     state starts anew.
     """
     steps, lanes = words.shape
-    entering = (weights["embed"] @ weights["enter"] + weights["gate"])[previous]
-    before, kept = [], []
-    states = np.empty((steps, lanes, HIDDEN), dtype=np.float32)
+    entering = _entering(weights, previous.ravel()).reshape(-1, steps, lanes)
+    goes_on = (previous != END).astype(np.float32)
+    before, states = (np.empty((HIDDEN, steps, lanes), dtype=np.float32) for _ in range(2))
+    kept = []
+    state = np.ascontiguousarray(state.T)
     for t in range(steps):
-        state = np.where((previous[t] == END)[:, None], np.float32(0), state)
-        before.append(state)
-        state, *inner = _advance(weights, entering[t], state)
-        states[t] = state
+        before[:, t] = state * goes_on[t]
+        state, *inner = _advance(weights, entering[:, t], before[:, t])
+        states[:, t] = state
         kept.append(inner)
     back: Weights = {}
-    loss = -_log_probabilities(weights, states.reshape(-1, HIDDEN), words.ravel(), back).sum()
+    loss = -_log_probabilities(weights, states.reshape(HIDDEN, -1), words.ravel(), back).sum()
     to_states = back.pop("states").reshape(states.shape)
-    to_entering = np.empty_like(entering)
-    back["recur"] = np.zeros_like(weights["recur"])
-    carried = np.zeros((lanes, HIDDEN), dtype=np.float32)
+    to_entering, to_turned = np.empty_like(entering), np.empty_like(entering)
+    carried = np.zeros((HIDDEN, lanes), dtype=np.float32)
     for t in reversed(range(steps)):
         update, reset, fresh, turned = kept[t]
-        total = to_states[t] + carried
-        to_fresh = total * (1 - update) * (1 - fresh ** 2)
-        to_update = total * (before[t] - fresh) * update * (1 - update)
-        to_reset = to_fresh * turned * reset * (1 - reset)
-        to_entering[t] = np.concatenate([to_update, to_reset, to_fresh], axis=1)
-        to_turned = np.concatenate([to_update, to_reset, to_fresh * reset], axis=1)
-        back["recur"] += before[t].T @ to_turned
-        carried = (total * update + to_turned @ weights["recur"].T) * (previous[t] != END)[:, None]
-    flat = to_entering.reshape(-1, 3 * HIDDEN)
-    by_word = np.zeros((VOCABULARY, 3 * HIDDEN), dtype=np.float32)
-    np.add.at(by_word, previous.ravel(), flat)
-    back["gate"] = flat.sum(axis=0)
-    back["enter"], back["embed"] = weights["embed"].T @ by_word, by_word @ weights["enter"].T
-    return float(loss), back, state
+        total = to_states[:, t] + carried
+        to_fresh = total * (1 - update) * (1 - fresh * fresh)
+        to_entering[:HIDDEN, t] = total * (before[:, t] - fresh) * update * (1 - update)
+        to_entering[HIDDEN:2 * HIDDEN, t] = to_fresh * turned * reset * (1 - reset)
+        to_entering[2 * HIDDEN:, t] = to_fresh
+        to_turned[:2 * HIDDEN, t] = to_entering[:2 * HIDDEN, t]
+        to_turned[2 * HIDDEN:, t] = to_fresh * reset
+        carried = (total * update + weights["recur"] @ to_turned[:, t]) * goes_on[t]
+    back["recur"] = before.reshape(HIDDEN, -1) @ to_turned.reshape(3 * HIDDEN, -1).T
+    flat = to_entering.reshape(3 * HIDDEN, -1)
+    back["gate"] = flat.sum(axis=1)
+    back["enter"] = weights["embed"][previous.ravel()].T @ flat.T
+    order = np.argsort(previous, axis=None, kind="stable")
+    met, first = np.unique(previous.ravel()[order], return_index=True)
+    back["embed"] = np.zeros_like(weights["embed"])
+    back["embed"][met] = np.add.reduceat((flat.T @ weights["enter"].T)[order], first)
+    return float(loss), back, np.ascontiguousarray(state.T)
 
 
 def learn(weights: Weights, stream: np.ndarray) -> Weights:
     """Run truncated backpropagation (Adam) over one partition's words, read in parallel lanes."""
     weights = {k: v.copy() for k, v in weights.items()}
-    lanes = max(1, min(LANES, len(stream) // (2 * WINDOW)))
+    lanes = max(1, min(LANES, len(stream) // (STEPS * WINDOW)))
     length = len(stream) // lanes
     words = stream[:lanes * length].reshape(lanes, length).T
     previous = np.vstack([np.full((1, lanes), END), words[:-1]])
@@ -194,19 +226,23 @@ def learn(weights: Weights, stream: np.ndarray) -> Weights:
         _, back, state = window_gradients(weights, previous[t:t + WINDOW], part, state)
         for k, gradient in back.items():
             gradient /= part.size
-            mean[k] += 0.1 * (gradient - mean[k])
-            square[k] += 0.01 * (gradient ** 2 - square[k])
-            weights[k] -= RATE * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.99 ** turn)) + 1e-6)
+            mean[k] *= 0.9
+            mean[k] += 0.1 * gradient
+            square[k] *= 0.99
+            square[k] += 0.01 * gradient * gradient
+            size = np.sqrt(square[k])
+            size += 1e-6
+            weights[k] -= RATE * math.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn) * mean[k] / size
     return weights
 
 
 def _packed(weights: Weights) -> bytes:
-    return np.concatenate([weights[k].ravel() for k in sorted(weights)]).astype(np.float32).tobytes()
+    return np.concatenate([weights[k].ravel() for k in sorted(weights) if k != "starts"]).astype(np.float32).tobytes()
 
 
 def _unpacked(data: np.ndarray, like: Weights) -> Weights:
-    out, at = {}, 0
-    for k in sorted(like):
+    out, at = {"starts": like["starts"]}, 0
+    for k in sorted(like.keys() - {"starts"}):
         out[k] = data[at:at + like[k].size].reshape(like[k].shape).astype(np.float32)
         at += like[k].size
     return out
@@ -233,7 +269,7 @@ def _look_up(hashes: np.ndarray, words: np.ndarray, values: np.ndarray, missing:
 
 
 def trained(docs: DataFrame, weights: Weights, known: np.ndarray, numbers: np.ndarray) -> Weights:
-    """Fit the network to one document in SHARE; ``known`` maps sorted word hashes to vocabulary ``numbers``."""
+    """Fit the network to all documents, each in one round; ``known`` maps sorted word hashes to vocabulary ``numbers``."""
     context = docs.sparkSession.sparkContext
     for turn in range(ROUNDS):
         shared = context.broadcast((weights, known, numbers))
@@ -258,7 +294,7 @@ def trained(docs: DataFrame, weights: Weights, known: np.ndarray, numbers: np.nd
                 yield pa.RecordBatch.from_arrays([pa.array([_packed(weights)], pa.binary()), pa.array([total])],
                                                  names=["weights", "words"])
 
-        mine = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(SHARE * ROUNDS)) == turn)
+        mine = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(ROUNDS)) == turn)
         schema = "weights binary, words long"
         own = mine.select("text").mapInArrow(fit, schema)
         # Means of a few groups of partitions reach the driver, however many partitions there are.
@@ -273,8 +309,7 @@ def state_scores(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
     order = np.argsort([-len(t) for t in texts], kind="stable")
     lengths = np.array([len(texts[i]) for i in order])
     scores = np.zeros(len(texts))
-    entering = weights["embed"] @ weights["enter"] + weights["gate"]
-    state = np.zeros((len(texts), HIDDEN), dtype=np.float32)
+    state = np.zeros((HIDDEN, len(texts)), dtype=np.float32)
     last = np.full(len(texts), END)
     for t in range(0, int(lengths.max(initial=0)), WINDOW):
         live = int(np.searchsorted(-lengths, -t, side="left"))
@@ -283,14 +318,14 @@ def state_scores(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
         for lane in range(live):
             part = texts[order[lane]][t:t + WINDOW]
             words[:len(part), lane], inside[:len(part), lane] = part, True
-        states = np.empty((WINDOW, live, HIDDEN), dtype=np.float32)
-        now = state[:live]
+        states = np.empty((HIDDEN, WINDOW, live), dtype=np.float32)
+        now = state[:, :live]
         before = last[:live]
         for step in range(WINDOW):
-            now = _advance(weights, entering[before], now)[0]
-            states[step], before = now, words[step]
+            now = _advance(weights, _entering(weights, before), now)[0]
+            states[:, step], before = now, words[step]
         state, last = now, before
-        found = _log_probabilities(weights, states[inside], words[inside])
+        found = _log_probabilities(weights, states[:, inside], words[inside])
         scores[:live] += np.bincount(np.nonzero(inside)[1], found, minlength=live)
     out = np.empty(len(texts))
     out[order] = scores / np.log(10)
@@ -313,7 +348,8 @@ def document_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     sums = counts.agg(F.sum("n"), F.count("*")).first()
     total, distinct = (sums[0] or 0) + ends, sums[1] + (ends > 0)
 
-    often = counts.where(F.col("n") * FREQUENT >= total).toArrow()
+    held = total / FREQUENT
+    often = counts.where(F.col("n") >= held).toArrow()
     words, n = often["word"].to_numpy(), often["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
@@ -321,8 +357,7 @@ def document_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     numbers = np.full(len(words), RARE)
     numbers[top] = np.arange(2, 2 + len(top))
     rare_tokens, rare_words = total - ends - int(n[top].sum()), distinct - (ends > 0) - len(top)
-    frequency = np.zeros(VOCABULARY)
-    frequency[END], frequency[RARE], frequency[2:2 + len(top)] = ends, rare_tokens, n[top]
+    frequency = np.concatenate([[ends, rare_tokens], n[top]])
     by_hash = np.sort(top)
     weights = trained(training, first_weights(frequency), words[by_hash], numbers[by_hash])
     shared = docs.sparkSession.sparkContext.broadcast((weights, words, n, numbers))
@@ -369,7 +404,7 @@ def document_scores(docs: DataFrame, learn_from: str) -> DataFrame:
 
     # Words too rare to look up in memory meet their counts in a join; none of them is a hot key.
     rest = (docs.select("doc_id", "text").mapInArrow(others, "doc_id long, word long")
-            .join(counts.where(F.col("n") * FREQUENT < total), "word")
+            .join(counts.where(F.col("n") < held), "word")
             .groupBy("doc_id").agg(F.count("*").alias("rest"), F.sum(F.log10(F.col("n") + 1)).alias("rest_logs")))
     scored = docs.select("doc_id", "text").mapInArrow(
         score, "doc_id long, words long, met long, logs double, rare long, rare_logs double, state_log double")

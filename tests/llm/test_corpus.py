@@ -140,15 +140,43 @@ def test_language_model_base_and_probabilities(spark):
 
 def test_language_model_state_runs_through_windows():
     rng = np.random.default_rng(2)
-    weights = {k: (x + rng.normal(0, 0.3, x.shape)).astype(np.float32)
-               for k, x in recurrent_model.first_weights(np.ones(recurrent_model.VOCABULARY)).items()}
-    text = np.append(rng.integers(1, recurrent_model.VOCABULARY, 50), recurrent_model.END)
+    first = recurrent_model.first_weights(np.ones(1024))
+    weights = {k: (x + rng.normal(0, 0.3, x.shape)).astype(np.float32) for k, x in first.items()} | {"starts": first["starts"]}
+    text = np.append(rng.integers(1, 1024, 50), recurrent_model.END)
     previous = np.append(recurrent_model.END, text[:-1])
     loss, _, _ = recurrent_model.window_gradients(weights, previous[:, None], text[:, None],
                                                   np.zeros((1, recurrent_model.HIDDEN), np.float32))
     assert recurrent_model.state_scores(weights, [text[-1:], text])[1] == pytest.approx(-loss / math.log(10), rel=1e-4)
 
 
+def test_language_model_gradients_match_differences():
+    rng = np.random.default_rng(4)
+    first = recurrent_model.first_weights(1000 / np.arange(1, 41))
+    weights = {k: x + rng.normal(0, 0.3, x.shape) for k, x in first.items()} | {"starts": first["starts"]}
+    words, previous = rng.integers(0, 40, (2, 6, 3))
+    state = rng.normal(0, 0.3, (3, recurrent_model.HIDDEN))
+    loss = lambda: recurrent_model.window_gradients(weights, previous, words, state)
+    _, back, _ = loss()
+    assert back.keys() == weights.keys() - {"starts"}
+    for k, gradient in back.items():
+        at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        weights[k][at] += 0.01
+        above = loss()[0]
+        weights[k][at] -= 0.02
+        below = loss()[0]
+        weights[k][at] += 0.01
+        assert gradient[at] == pytest.approx((above - below) / 0.02, rel=0.01)
+
+
+@pytest.mark.parametrize("doc_id", range(4))
+def test_language_model_learns_from_every_document(spark, doc_id):
+    # Made-up text: only the order of its two words tells which one follows.
+    docs = spark.createDataFrame([(doc_id, "tick tock " * 8000, True)], "doc_id long, text string, learn boolean")
+    row = recurrent_model.document_scores(docs, "learn").first()
+    assert row["score"] > 0.8 * row["base_score"]
+
+
+#VOC
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3000, 8))
