@@ -1,7 +1,7 @@
 """A gated recurrent language model for whole documents.
 
-Words are the tokens, with one end token per document.  The commonest words
-make up the vocabulary.  It is split into
+Words are the tokens, with one end token per document.  All words above a least
+count make up the vocabulary, which grows with the corpus.  It is split into
 classes, small ones for common words: the network predicts a word's class and
 then the word within it.  Other words are predicted as "rare" and told apart by
 their smoothed counts, so the score is a probability over all texts.
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from monthcast.llm.storage import stored
 from monthcast.llm.words import blocks, split_words, text_bytes
 
-VOCABULARY = 1024
+#: A word is in the vocabulary if it occurs at least (root of the number of tokens) / KNOWN times: often enough
+#: to learn from, and the vocabulary grows with the corpus while its weights still fit a task.
+KNOWN = 24
 END, RARE = 0, 1
 EMBEDDING, HIDDEN = 16, 16
 #: Words over which an error is carried back, and parallel lanes of training text; short texts get fewer lanes,
@@ -36,7 +38,7 @@ ROWS = 1024
 RATE = 0.01
 #: Averaging rounds; each learns from other documents, and all together from every one.
 ROUNDS = 3
-#: A word makes up at least one in FREQUENT tokens to be looked up in memory, so there are at most that many.
+#: Words that make up at least one in FREQUENT tokens, and all in the vocabulary, are looked up in memory.
 FREQUENT = 1 << 20
 #: Words whose counts a task adds up before it passes them on, and texts' words scored side by side.
 HELD_WORDS, TOGETHER = 1_000_000, 4_000_000
@@ -348,12 +350,13 @@ def document_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     sums = counts.agg(F.sum("n"), F.count("*")).first()
     total, distinct = (sums[0] or 0) + ends, sums[1] + (ends > 0)
 
-    held = total / FREQUENT
+    least = math.sqrt(total) / KNOWN
+    held = min(total / FREQUENT, least)
     often = counts.where(F.col("n") >= held).toArrow()
     words, n = often["word"].to_numpy(), often["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
-    top = np.lexsort((words, -n))[:VOCABULARY - 2]
+    top = np.lexsort((words, -n))[:int((n >= least).sum())]
     numbers = np.full(len(words), RARE)
     numbers[top] = np.arange(2, 2 + len(top))
     rare_tokens, rare_words = total - ends - int(n[top].sum()), distinct - (ends > 0) - len(top)

@@ -176,7 +176,16 @@ def test_language_model_learns_from_every_document(spark, doc_id):
     assert row["score"] > 0.8 * row["base_score"]
 
 
-#VOC
+def test_language_model_vocabulary_follows_the_corpus(spark, monkeypatch):
+    known = []
+    monkeypatch.setattr(recurrent_model, "trained", lambda docs, weights, words, numbers: known.append(len(words)) or weights)
+    for n in (500, 3000):
+        docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(n)), True) for i in range(20)],
+                                     "doc_id long, text string, learn boolean")
+        assert recurrent_model.document_scores(docs, "learn").count() == 20
+    assert known == [500, 3000]
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3000, 8))
