@@ -7,6 +7,7 @@ folder and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthcast.llm.exact_duplicates import exact_duplicates
 from monthcast.llm.length_buckets import packed
@@ -24,8 +25,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of equal texts."""
-    copies = exact_duplicates([docs]).where("not kept").select("doc_id")
+    """Keep one document, that with the smallest doc_id, of each group of equal texts.
+
+    The documents are taken in as two deliveries, so that the second is checked
+    against the first one's snapshot; together they hold every row.
+    """
+    later = F.xxhash64("doc_id") % 2 == 0
+    copies = exact_duplicates([docs.where(~later), docs.where(later)]).where("not kept").select("doc_id")
     return rows_not_in(docs, stored(copies, "copies"))
 
 

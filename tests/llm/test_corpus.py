@@ -281,6 +281,15 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
     assert 6 in kept and not kept & {7, 9}
 
 
+def test_pipeline_checks_copies_against_a_snapshot(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(corpus_pipeline, "exact_duplicates",
+                        lambda parts: sizes.extend(p.count() for p in parts) or exact_duplicates(parts))
+    docs = documents(spark, ["same text"] * 20)
+    assert [r["doc_id"] for r in corpus_pipeline.without_copies(spark, docs, "").collect()] == [0]
+    assert len(sizes) == 2 and min(sizes) > 0 and sum(sizes) == 20
+
+
 def test_leaves_share_shelves_and_full_ones_have_several():
     size = vector_tree.SHELF
     got = vector_tree.shelves({0: size // 4, 1: size // 2, 2: 2 * size + 1, 3: 5, 4: size})
