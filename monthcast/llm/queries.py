@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.llm.exact_duplicates import exact_duplicates
+from monthcast.llm.fill_in_middle import fill_in_middle, restored
 from monthcast.llm.length_buckets import packed
 from monthcast.llm.mixing import mixed_sources
 from monthcast.llm.near_duplicates import near_duplicates
@@ -109,3 +110,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of all documents in buckets of like length."""
     return packed(_table(spark, folder, "documents"))
+
+
+def gap_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rewritten to teach filling in the middle, as digests of the result and of the text read back from it."""
+    examples = fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                           digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
