@@ -13,6 +13,7 @@ from monthcast.llm.length_buckets import packed
 from monthcast.llm.mixing import mixed_sources
 from monthcast.llm.near_duplicates import near_duplicates
 from monthcast.llm.recurrent_model import document_scores
+from monthcast.llm.repeated_passages import without_repeated_passages
 from monthcast.llm.token_counts import token_counts
 from monthcast.llm.toxicity import fit, toxicity
 from monthcast.llm.vector_tree import nearest_neighbours
@@ -118,3 +119,9 @@ def gap_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
                            digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes that an earlier one has are removed, with a digest of the rest."""
+    return without_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
