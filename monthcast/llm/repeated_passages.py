@@ -26,7 +26,9 @@ ANCHOR = 20
 #: A piece begins ``length`` bytes at up to so many places.
 PLACES = 64
 #: Text that one index covers, about; pieces around one anchor are never parted.
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 18
+#: Different pieces around one anchor from which each of their strings is gathered by itself.
+CROWD = 50_000
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -62,7 +64,7 @@ def _smallest_of_each(values: np.ndarray, width: int) -> np.ndarray:
 def _pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut texts into pieces around one anchor each: index of the text, anchor, hash, start in ``text`` and places."""
     if len(text) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     hashes = _Hashes(text)
     anchors = _smallest_of_each(hashes.between(slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, None)), length - ANCHOR + 1)
     place = np.arange(len(anchors))
@@ -78,6 +80,15 @@ def _pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return owner[starts], anchors[starts], hashes.between(starts, starts + places + length - 1), starts, places
 
 
+_PIECE = "anchor int, piece long, doc_id long, place long"
+
+
+def _piece_rows(anchors: np.ndarray, pieces: np.ndarray, docs: np.ndarray, starts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array((anchors & np.uint64(0x7FFFFFFF)).astype(np.int32)), pa.array(pieces.view(np.int64)), pa.array(docs),
+        pa.array(starts * PLACES + places - 1)], names=["anchor", "piece", "doc_id", "place"])
+
+
 def _all_pieces(docs: DataFrame, length: int) -> DataFrame:
     """The pieces of all texts: ``anchor``, ``piece`` (hash), ``doc_id`` and ``place`` (first byte and number of places)."""
 
@@ -88,13 +99,9 @@ def _all_pieces(docs: DataFrame, length: int) -> DataFrame:
             for i, j in blocks(bounds, 1 << 20):
                 own = bounds[i:j + 1] - bounds[i]
                 owner, anchors, pieces, starts, places = _pieces(data[bounds[i]:bounds[j]], own, length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((anchors & np.uint64(0x7FFFFFFF)).astype(np.int32)), pa.array(pieces.view(np.int64)),
-                    pa.array(ids[i:j][owner]), pa.array((starts - own[owner]) * PLACES + places - 1)],
-                    names=["anchor", "piece", "doc_id", "place"])
+                yield _piece_rows(anchors, pieces, ids[i:j][owner], starts - own[owner], places)
 
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "anchor int, piece long, doc_id long, place long")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
 
 
 def _compared(pieces: DataFrame, length: int) -> DataFrame:
@@ -159,6 +166,24 @@ def _texts(docs: DataFrame, ranges: DataFrame) -> DataFrame:
         cut, "anchor int, doc_id long, start long, part binary")
 
 
+def _strings(texts: DataFrame, length: int) -> DataFrame:
+    """Every string of ``length`` bytes in ``texts`` as a piece around itself."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = b"".join(batch.column(3).to_pylist()), np.cumsum([len(p.as_py()) for p in batch.column(3)])
+            text = np.frombuffer(data, dtype=np.uint8)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(ends, prepend=0))
+            at = np.flatnonzero(np.arange(len(text)) + length <= ends[owner])
+            owner = owner[at]
+            strings = _Hashes(text).between(at, at + length)
+            first = np.append(0, ends)[owner]
+            yield _piece_rows(strings >> np.uint64(32), strings, batch.column(1).to_numpy()[owner],
+                              batch.column(2).to_numpy()[owner] + at - first, np.ones(len(at), np.int64))
+
+    return texts.mapInArrow(cut, _PIECE)
+
+
 def _matched(texts: DataFrame, length: int) -> DataFrame:
     """The ranges of ``texts`` that a smaller document has too, found through indexes of all pieces with the same anchors."""
 
@@ -205,6 +230,21 @@ def _matched(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, "doc_id long, start long, stop long")
 
 
+def _edges(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
+    """The parts of open ranges that are repeated.
+
+    Around an anchor of a very common passage there may be as many different pieces
+    as documents.  Their strings are told apart by hashes, which are compared as a
+    stream, so that no index has to hold them together.
+    """
+    crowded = stored(ranges.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return _matched(_texts(docs, ranges), length)
+    alike = _strings(_texts(docs, ranges.join(crowded, "anchor", "left_semi")), length)
+    return _matched(_texts(docs, ranges.join(crowded, "anchor", "left_anti")), length).unionByName(
+        _compared(alike, length).where("anchor is null").drop("anchor"))
+
+
 def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove from every text each byte covered by a string of ``length`` bytes that an earlier document has too.
 
@@ -219,8 +259,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     without one keeps its text.  Other columns are ignored.  ``length`` is 28 or more.
     """
     ranges = stored(_compared(_all_pieces(docs, length), length), "repeated-ranges")
-    edges = _matched(_texts(docs, ranges.where("anchor is not null")), length)
-    spans = ranges.where("anchor is null").select("doc_id", "start", "stop").unionByName(edges).groupBy("doc_id").agg(
+    spans = ranges.where("anchor is null").select("doc_id", "start", "stop").unionByName(
+        _edges(docs, ranges.where("anchor is not null"), length)).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

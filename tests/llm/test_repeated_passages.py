@@ -53,9 +53,11 @@ def rows_at_once(spark, request):
     spark.conf.set(setting, before)
 
 
-@pytest.mark.parametrize(("length", "index_bytes", "rows_at_once"), [(50, 1 << 19, 10_000), (50, 300, 3), (28, 1 << 19, 1)],
+@pytest.mark.parametrize(("length", "index_bytes", "crowd", "rows_at_once"),
+                         [(50, 1 << 19, 1000, 10_000), (50, 300, 4, 3), (28, 1 << 19, 1, 1), (50, 1 << 19, 10, 10_000)],
                          indirect=["rows_at_once"])
-def test_passages_match_their_definition(spark, monkeypatch, rows_at_once, length, index_bytes):
+def test_passages_match_their_definition(spark, monkeypatch, rows_at_once, length, index_bytes, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     monkeypatch.setattr(repeated_passages, "INDEX_BYTES", index_bytes)
     rng = random.Random(length)
     invented = lambda n: "".join(rng.choice("abcdefghij é") for _ in range(n))
