@@ -448,6 +448,15 @@ SELECT '__ALL__' AS unit, '__ALL__' AS category, (SELECT period FROM asof_m) AS
 """)
 
 
+def override_champions(ctx: Context, overrides: DataFrame) -> DataFrame:
+    """Series overrides as rows of the champions table."""
+    return overrides.select(
+        F.col("unit_code").alias("unit"), "category", F.lit(ctx.asof.period).cast("int").alias("asof_period"),
+        F.lit("SERIES").alias("scope"), "model_run_id", F.lit("WAPE").alias("metric"),
+        F.to_json(F.struct("wape", "champion_wape", "gain")).alias("evidence"),
+        F.lit("series_override").alias("selected_by"), F.lit(ctx.now).cast("timestamp_ntz").alias("selected_at"))
+
+
 def _challengers(ctx: Context, champion_run: str) -> list[str]:
     run = ctx.model_run_of_asof()
     rows = (ctx.model_runs.filter((F.col("run_id") == run) & (F.col("status") == "SUCCEEDED")
@@ -461,12 +470,7 @@ def series_overrides(spark: SparkSession, folder: str, min_gain: float = 0.05,
     ctx = Context(spark, folder)
     champ = champion_model_run(ctx)
     out = metrics.series_overrides(_errors(ctx), champ, _challengers(ctx, champ), min_gain, max_bias)
-    rows = out.select(
-        F.col("unit_code").alias("unit"), "category", F.lit(ctx.asof.period).cast("int").alias("asof_period"),
-        F.lit("SERIES").alias("scope"), "model_run_id", F.lit("WAPE").alias("metric"),
-        F.to_json(F.struct("wape", "champion_wape", "gain")).alias("evidence"),
-        F.lit("series_override").alias("selected_by"), F.lit(ctx.now).cast("timestamp_ntz").alias("selected_at"))
-    sinks.upsert(ctx.path("champions"), rows, ["asof_period", "scope", "unit", "category"], update_matches=True)
+    sinks.upsert(ctx.path("champions"), override_champions(ctx, out), ["asof_period", "scope", "unit", "category"], update_matches=True)
     return out
 
 

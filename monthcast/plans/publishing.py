@@ -152,25 +152,29 @@ PUBLISH_COLUMNS = ["forecast_run_id", "unit", "category", "horizon", "target_per
                    "forecast", "lo", "hi"]
 
 
-def publish(ctx: Context, forecast_run_id: str | None = None) -> dict:
-    """Score and publish one forecast run, a new one by default; rerunning an id replaces its rows.  Returns row counts."""
-    run = forecast_run_id or f"forecast-{ctx.asof.period}-{uuid.uuid4().hex}"
-    rows = scoring.publishable(banded(ctx), run, ctx.asof.period, ctx.now).checkpoint(eager=True)
+def publish_rows(ctx: Context, banded_rows: DataFrame, run: str) -> dict:
+    """Store banded forecasts and their split by segment under one forecast run id, replacing its rows.
+
+    Returns the row counts, which are stored as well.
+    """
+    rows = scoring.publishable(banded_rows, run, ctx.asof.period, ctx.now).checkpoint(eager=True)
     sinks.replace_slice(rows.drop("forecast_run_id"), ctx.path("forecast"), {"forecast_run_id": run})
     seg = scoring.disaggregate(rows, ctx.mix).select(
         "unit_code", "category", "asof_period", "horizon", "target_period", "target_seq",
-        "segment", "level", "share", F.col("forecast_seg").alias("forecast"), "published_at")
+        "segment", "level", "share", F.col("forecast_seg").alias("forecast"), "published_at").checkpoint(eager=True)
     sinks.replace_slice(seg, ctx.path("segment_forecast"), {"forecast_run_id": run})
-    counts = {
-        "forecast_rows": sinks.read_slice(ctx.spark, ctx.path("forecast"), {"forecast_run_id": run}).count(),
-        "segment_rows": sinks.read_slice(ctx.spark, ctx.path("segment_forecast"), {"forecast_run_id": run}).count(),
-    }
+    counts = {"forecast_rows": rows.count(), "segment_rows": seg.count()}
     log = ctx.spark.createDataFrame([(run, ctx.asof.period, json.dumps(counts), ctx.now)],
                                     "forecast_run_id string, asof_period int, counts string, published_at timestamp_ntz")
     sinks.replace_slice(log.drop("forecast_run_id"), ctx.path("forecast_runs"), {"forecast_run_id": run})
     return {"forecast_run_id": run, **counts}
 
 
+def publish(ctx: Context, forecast_run_id: str | None = None) -> dict:
+    """Score and publish one forecast run, a new one by default; rerunning an id replaces its rows.  Returns row counts."""
+    return publish_rows(ctx, banded(ctx), forecast_run_id or f"forecast-{ctx.asof.period}-{uuid.uuid4().hex}")
+
+
 def publish_forecast(spark: SparkSession, folder: str, forecast_run_id: str | None = None) -> DataFrame:
     """Score and publish the monthly forecast run; returns its stored rows.
 
@@ -234,7 +238,8 @@ def _stage_rows(ctx: Context, stage: str) -> int:
     raise ValueError(stage)
 
 
-def _log_run(ctx: Context, status: str, message: str | None, run_type: str) -> None:
+def log_run(ctx: Context, status: str, message: str | None, run_type: str) -> None:
+    """Append an event (STARTED, SUCCEEDED or FAILED) of the context's run to the run log."""
     ev = ctx.spark.createDataFrame(
         [(ctx.run_id, run_type, status, message, ctx.asof.period, "monthcast", ctx.now, dt.datetime.now())],
         "run_id string, run_type string, status string, message string, asof_period int, triggered_by string, "
@@ -269,7 +274,7 @@ def run_monthly(ctx: Context, run_type: str = "MONTHLY", resume: bool = True) ->
             own = (F.col("run_id") == ctx.run_id) & (F.col("status") == "SUCCEEDED") & (F.col("updated_at") > F.lit(since))
             for r in prior.filter(own).collect():
                 done[r["stage"]] = int(r["rows"])
-    _log_run(ctx, "STARTED", None, run_type)
+    log_run(ctx, "STARTED", None, run_type)
     try:
         for stage in STAGES:
             if stage in done:
@@ -281,9 +286,9 @@ def run_monthly(ctx: Context, run_type: str = "MONTHLY", resume: bool = True) ->
                                         "updated_at timestamp_ntz")
             sinks.append_aligned(rec, stage_path)
     except Exception as err:
-        _log_run(ctx, "FAILED", f"{type(err).__name__}: {err}", run_type)
+        log_run(ctx, "FAILED", f"{type(err).__name__}: {err}", run_type)
         raise
-    _log_run(ctx, "SUCCEEDED", json.dumps({s.lower(): {"rows": done[s]} for s in STAGES}), run_type)
+    log_run(ctx, "SUCCEEDED", json.dumps({s.lower(): {"rows": done[s]} for s in STAGES}), run_type)
     return spark.createDataFrame([(ctx.run_id, s, done[s], "SUCCEEDED") for s in STAGES],
                                  "run_id string, stage string, rows bigint, status string")
 
