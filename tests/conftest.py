@@ -45,3 +45,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    """The path of a folder of test tables by its name."""
+    return lambda name: os.path.join(data_root(), name)
