@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.operators import hindsight
+from monthcast.operators import eligibility, hindsight
 from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
 
@@ -79,3 +79,40 @@ FROM (
   GROUP BY ALL)
 GROUP BY period, age
 """)
+
+
+FIRST_ELIGIBLE_SEQ = 12
+
+
+def eligibility_history(spark: SparkSession, folder: str, first_seq: int = FIRST_ELIGIBLE_SEQ) -> DataFrame:
+    """Which units were eligible at each past month, by that month's own window, and whether they were a month before."""
+    ctx = Context(spark, folder)
+    return eligibility.eligibility_history(ctx.unit_monthly, ctx.tables.unit_exclusions, ctx.months, ctx.settings, first_seq, ctx.asof.seq)
+
+
+_ELIGIBLE_THEN_CTE = """
+asofs AS (SELECT seq, month_end FROM months WHERE seq BETWEEN 12 AND (SELECT seq FROM asof_m)),
+then_stats AS (
+  SELECT a.seq AS asof_seq, a.month_end, u.unit,
+         count(*) FILTER (WHERE u.seq > a.seq - c.lookback) AS present,
+         count(*) FILTER (WHERE u.seq > a.seq - c.lookback AND u.revenue <> 0) AS nonzero,
+         min(u.seq) FILTER (WHERE u.revenue <> 0) AS first_nonzero,
+         coalesce(sum(abs(u.revenue)) FILTER (WHERE u.seq > a.seq - c.lookback), 0) AS total_abs
+  FROM asofs a JOIN unit_monthly u ON u.seq <= a.seq CROSS JOIN cfg c
+  GROUP BY ALL HAVING present > 0),
+verdicts AS (
+  SELECT s.asof_seq, s.unit, list_filter([
+           CASE WHEN NOT s.present >= c.min_months_present THEN 'INSUFFICIENT_MONTHS_PRESENT' END,
+           CASE WHEN NOT coalesce(s.first_nonzero <= s.asof_seq - (c.min_history - 1), false) THEN 'INSUFFICIENT_HISTORY' END,
+           CASE WHEN NOT s.nonzero >= c.min_nonzero THEN 'INSUFFICIENT_NONZERO_MONTHS' END,
+           CASE WHEN NOT CAST(s.total_abs AS DOUBLE) / c.lookback >= c.min_avg_abs THEN 'LOW_AVG_ABS_REVENUE' END,
+           CASE WHEN EXISTS (SELECT 1 FROM unit_exclusions x WHERE x.unit_code = s.unit AND x.effective_start <= s.month_end
+                             AND (x.effective_end IS NULL OR s.month_end <= x.effective_end)) THEN 'MANUAL_EXCLUDE' END],
+           lambda r: r IS NOT NULL) AS reasons
+  FROM then_stats s CROSS JOIN cfg c)"""
+
+ELIGIBILITY_HISTORY_SQL = with_ctes(["months", "asof_m", "facts", "cube", "unit_monthly", "cfg"], """
+SELECT CAST(v.asof_seq AS INTEGER) AS asof_seq, v.unit, len(v.reasons) = 0 AS is_eligible, v.reasons,
+       len(b.reasons) = 0 AS was_eligible
+FROM verdicts v LEFT JOIN verdicts b ON b.unit = v.unit AND b.asof_seq = v.asof_seq - 1
+""", _ELIGIBLE_THEN_CTE)

@@ -15,6 +15,7 @@ CASES = [
     ("interval_coverage", hindsight.INTERVAL_COVERAGE_SQL),
     ("bias_calibration", hindsight.BIAS_CALIBRATION_SQL),
     ("actuals_vintages", hindsight.ACTUALS_VINTAGES_SQL),
+    ("eligibility_history", hindsight.ELIGIBILITY_HISTORY_SQL),
 ]
 
 
