@@ -1,8 +1,8 @@
-"""Customer-segment mix per series with a hierarchical fallback.
+"""Customer-segment mix per series with a hierarchical fallback, at one or many as-of months.
 
 A series with too little recent revenue borrows the segment mix of its unit,
-then of its category, then of the whole book.  All four levels come from one
-``groupingSets`` pass over the (small) lookback base, not from eight queries.
+then of its category, then of the whole book.  All four levels, for all as-of
+months, come from one ``groupingSets`` pass over the (small) lookback base.
 """
 
 from __future__ import annotations
@@ -14,101 +14,87 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.columns import MONEY, SHARE
 
-LEVELS = ["SERIES", "UNIT", "CATEGORY", "GLOBAL"]
-# grouping_id over (unit, category[, segment]) for each level: a set bit marks a rolled-up key.
-_GID = {"SERIES": 0, "UNIT": 2, "CATEGORY": 4, "GLOBAL": 6}
-
-
-def mix_base(cube: DataFrame, eligible: DataFrame, asof_seq: int, lookback: int = 12) -> DataFrame:
-    """Sum of abs(each line) per series, segment and month, eligible units, seq A-L+1..A."""
-    lo = asof_seq - lookback + 1
-    return (cube.filter(F.col("seq").between(lo, asof_seq))
-            .join(eligible.select("unit"), "unit", "left_semi")
-            .groupBy("unit", "category", "segment", "seq")
-            .agg(F.sum("gross").cast(MONEY).alias("amount")))
-
-
-def mix_level_stats(base: DataFrame) -> DataFrame:
-    """Months present, months with a positive total, and total, at each of the four levels."""
-    monthly = (base.groupingSets([["unit", "category", "seq"], ["unit", "seq"], ["category", "seq"], ["seq"]],
-                                 "unit", "category", "seq")
-               .agg(F.sum("amount").alias("total"), F.grouping_id().alias("gid")))
-    return (monthly.groupBy("gid", "unit", "category")
-            .agg(F.count(F.lit(1)).alias("months_present"),
-                 F.count_if(F.col("total") > 0).alias("nonzero_months"),
-                 F.sum("total").cast(MONEY).alias("total")))
-
-
-def mix_level_choice(base: DataFrame, stats: DataFrame, min_nonzero: float = 3) -> DataFrame:
-    """Per series, the first of SERIES, UNIT, CATEGORY with enough positive months and total > 0, else GLOBAL."""
-    series = base.select("unit", "category").distinct()
-
-    def level(gid: int, keys: list[str], tag: str) -> DataFrame:
-        cols = [F.col(k) for k in keys]
-        return stats.filter(F.col("gid") == gid).select(
-            *cols, F.struct("months_present", "nonzero_months", "total").alias(tag))
-
-    # The book-wide level is one row; it travels as literals rather than as a join.
-    g = stats.filter(F.col("gid") == 6).collect()
-    g_months, g_nz, g_total = (g[0]["months_present"], g[0]["nonzero_months"], g[0]["total"]) if g else (0, 0, 0)
-    s = (series
-         .join(level(0, ["unit", "category"], "s_series"), ["unit", "category"], "left")
-         .join(level(2, ["unit"], "s_unit"), ["unit"], "left")
-         .join(level(4, ["category"], "s_category"), ["category"], "left")
-         .withColumn("s_global", F.struct(F.lit(g_months).cast("bigint").alias("months_present"),
-                                          F.lit(g_nz).cast("bigint").alias("nonzero_months"),
-                                          F.lit(g_total).cast(MONEY).alias("total"))))
-
-    def good(tag: str) -> F.Column:
-        return (F.col(f"{tag}.nonzero_months") >= F.lit(float(min_nonzero))) & (F.col(f"{tag}.total") > 0)
-
-    chosen = (F.when(good("s_series"), F.struct(F.lit("SERIES").alias("level"), F.col("s_series").alias("st")))
-              .when(good("s_unit"), F.struct(F.lit("UNIT").alias("level"), F.col("s_unit").alias("st")))
-              .when(good("s_category"), F.struct(F.lit("CATEGORY").alias("level"), F.col("s_category").alias("st")))
-              .otherwise(F.struct(F.lit("GLOBAL").alias("level"), F.col("s_global").alias("st"))))
-    return s.select("unit", "category", chosen.alias("c")).select(
-        "unit", "category", F.col("c.level").alias("level"),
-        F.col("c.st.months_present").alias("months_present"),
-        F.col("c.st.nonzero_months").alias("nonzero_months"),
-        F.col("c.st.total").cast(MONEY).alias("denominator"))
-
-
-def segment_shares(base: DataFrame, choice: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
-    """One row per series and segment: the chosen level's segment total over its total, 8 places.
-
-    Segments default to those observed in the base (``UNKNOWN`` included), so the
+# Levels in order of preference, with their bits of grouping_id over (unit, category): a set bit marks a rolled-up key.
+LEVELS = {"SERIES": 0, "UNIT": 1, "CATEGORY": 2, "GLOBAL": 3}
+# Rows up to which the category and book-wide levels are sent to every task; beyond that they are joined by shuffle.
+BROADCAST_ROWS = 100_000
+
+
+def mix_base(cube: DataFrame, eligible: DataFrame, first_seq: int, last_seq: int, lookback: int = 12) -> DataFrame:
+    """Sum of abs(each line) per as-of month, series, segment and month of its lookback.
+
+    ``eligible`` has the units (``asof_seq``, ``unit``) that count at each as-of
+    month.  A month lies in the lookback of as many as-of months as it is long.
+    """
+    asofs = F.sequence(F.greatest("seq", F.lit(first_seq)), F.least(F.col("seq") + lookback - 1, F.lit(last_seq)))
+    return (cube.filter(F.col("seq").between(first_seq - lookback + 1, last_seq))
+            .select("unit", "category", "segment", "seq", F.col("gross").alias("amount"), F.explode(asofs).alias("asof_seq"))
+            .join(eligible.select("asof_seq", "unit"), ["asof_seq", "unit"], "left_semi"))
+
+
+def mix_levels(base: DataFrame) -> DataFrame:
+    """At each of the four levels: months present, months with a positive total, total, and totals by segment."""
+    keys = [["unit", "category"], ["unit"], ["category"], []]
+    sums = (base.groupingSets([["asof_seq", *k, part] for k in keys for part in ("seq", "segment")],
+                              "asof_seq", "unit", "category", "segment", "seq")
+            .agg(F.sum("amount").cast(MONEY).alias("total"), F.grouping_id().alias("bits")))
+    monthly = F.col("seq").isNotNull()
+    return sums.groupBy("asof_seq", F.shiftright("bits", 2).cast("int").alias("level"), "unit", "category").agg(
+        F.count_if(monthly).alias("months_present"), F.count_if(monthly & (F.col("total") > 0)).alias("nonzero_months"),
+        F.sum(F.when(monthly, F.col("total"))).cast(MONEY).alias("total"),
+        F.map_from_entries(F.collect_list(F.when(~monthly, F.struct("segment", "total")))).alias("by_segment"))
+
+
+def mix_level_choice(levels: DataFrame, min_nonzero: float = 3) -> DataFrame:
+    """Per series, the first of SERIES, UNIT, CATEGORY with enough positive months and total > 0, else GLOBAL.
+
+    ``chosen`` holds that level's figures and ``segments`` those seen at the as-of
+    month.  Many series share a category, so that side is broadcast once its rows
+    are counted, and no task gets all series of one.
+    """
+    def level(name: str, *keys: str) -> DataFrame:
+        return levels.filter(F.col("level") == LEVELS[name]).select(
+            "asof_seq", *keys, F.struct("months_present", "nonzero_months", "total", "by_segment").alias(f"at_{name}"))
+
+    few = levels.filter(F.col("level") >= LEVELS["CATEGORY"]).count() <= BROADCAST_ROWS
+    shared = F.broadcast if few else (lambda side: side)
+    joined = (level("SERIES", "unit", "category").join(level("UNIT", "unit"), ["asof_seq", "unit"])
+              .join(shared(level("CATEGORY", "category")), ["asof_seq", "category"])
+              .join(shared(level("GLOBAL")), "asof_seq"))
+    name, chosen = F.lit("GLOBAL"), F.col("at_GLOBAL")
+    for tried in ("CATEGORY", "UNIT", "SERIES"):
+        enough = (F.col(f"at_{tried}.nonzero_months") >= F.lit(float(min_nonzero))) & (F.col(f"at_{tried}.total") > 0)
+        name, chosen = F.when(enough, F.lit(tried)).otherwise(name), F.when(enough, F.col(f"at_{tried}")).otherwise(chosen)
+    return joined.select("asof_seq", "unit", "category", name.alias("level"), chosen.alias("chosen"),
+                         F.map_keys("at_GLOBAL.by_segment").alias("segments"))
+
+
+def segment_shares(choice: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
+    """One row per as-of month, series and segment: the chosen level's segment total over its total, 8 places.
+
+    Segments default to those seen at the as-of month (``UNKNOWN`` included), so the
     shares of a series sum to one; an explicit list keeps only its segments.
     """
-    totals = (base.groupingSets([["unit", "category", "segment"], ["unit", "segment"],
-                                 ["category", "segment"], ["segment"]], "unit", "category", "segment")
-              .agg(F.sum("amount").cast(MONEY).alias("seg_total"), F.grouping_id().alias("gid")))
-    wanted = base.select("segment").distinct()
-    if segments is not None:
-        wanted = base.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
-    levels = F.explode(F.array(*[F.lit(level) for level in LEVELS])).alias("level")
-    grid = choice.join(wanted.select(levels, "segment"), "level")
-
-    def by(gid: int, keys: list[str], name: str) -> DataFrame:
-        return totals.filter(F.col("gid") == gid).select(*keys, "segment", F.col("seg_total").alias(name))
-
-    j = (grid.join(by(0, ["unit", "category"], "n_series"), ["unit", "category", "segment"], "left")
-         .join(by(2, ["unit"], "n_unit"), ["unit", "segment"], "left")
-         .join(by(4, ["category"], "n_category"), ["category", "segment"], "left")
-         .join(by(6, [], "n_global"), ["segment"], "left"))
-    num = (F.when(F.col("level") == "SERIES", F.col("n_series"))
-           .when(F.col("level") == "UNIT", F.col("n_unit"))
-           .when(F.col("level") == "CATEGORY", F.col("n_category"))
-           .otherwise(F.col("n_global")))
-    j = j.withColumn("numerator", F.coalesce(num, F.lit(0)).cast(MONEY))
-    share = F.when(F.col("denominator") == 0, F.lit(0.0)).otherwise(
-        F.round(F.col("numerator").cast("double") / F.col("denominator").cast("double"), 8))
-    return j.select("unit", "category", "segment", "level", share.cast(SHARE).alias("share"),
-                    "numerator", "denominator", "months_present", "nonzero_months")
+    wanted = F.col("segments") if segments is None else F.array(*[F.lit(s) for s in segments])
+    rows = choice.select("asof_seq", "unit", "category", "level", "chosen", F.explode(wanted).alias("segment"))
+    numerator = F.coalesce(F.try_element_at("chosen.by_segment", F.col("segment")), F.lit(0)).cast(MONEY)
+    total = F.col("chosen.total")
+    share = F.when(total == 0, F.lit(0.0)).otherwise(F.round(numerator.cast("double") / total.cast("double"), 8))
+    return rows.select("asof_seq", "unit", "category", "segment", "level", share.cast(SHARE).alias("share"),
+                       numerator.alias("numerator"), total.alias("denominator"),
+                       F.col("chosen.months_present").alias("months_present"), F.col("chosen.nonzero_months").alias("nonzero_months"))
+
+
+def segment_mix_history(cube: DataFrame, eligible: DataFrame, first_seq: int, last_seq: int, lookback: int = 12,
+                        min_nonzero: float = 3, segments: Sequence[str] | None = None) -> DataFrame:
+    """The mix at every as-of month from ``first_seq`` to ``last_seq``; ``eligible`` has ``asof_seq`` and ``unit``."""
+    # Every level reads the sums; materialise them once.
+    levels = mix_levels(mix_base(cube, eligible, first_seq, last_seq, lookback)).checkpoint(eager=True)
+    return segment_shares(mix_level_choice(levels, min_nonzero), segments)
 
 
 def segment_mix(cube: DataFrame, eligible: DataFrame, asof_seq: int, lookback: int = 12,
                 min_nonzero: float = 3, segments: Sequence[str] | None = None) -> DataFrame:
-    # The lookback base feeds every level and the segment list; materialise it once.
-    base = mix_base(cube, eligible, asof_seq, lookback).checkpoint(eager=True)
-    choice = mix_level_choice(base, mix_level_stats(base), min_nonzero)
-    return segment_shares(base, choice, segments)
+    """The mix at one as-of month, for the units in ``eligible``."""
+    now = eligible.select(F.lit(asof_seq).alias("asof_seq"), "unit")
+    return segment_mix_history(cube, now, asof_seq, asof_seq, lookback, min_nonzero, segments).drop("asof_seq")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.functions.columns import MONEY, pct, safe_div, whole
+from monthcast.functions.columns import MONEY, SHARE, pct, safe_div, whole
 
 
 def monthly_summary(fc: DataFrame) -> DataFrame:
@@ -209,3 +209,30 @@ def forecast_revisions(forecasts: DataFrame, latest_run: str, previous_run: str)
                     "previous", "latest", change.alias("change"),
                     F.try_divide(change.cast("double"), F.abs(F.col("previous").cast("double"))).alias("pct_change"),
                     status.alias("status"))
+
+
+def report_mart(preds: DataFrame, mix: DataFrame, unit_names: DataFrame) -> DataFrame:
+    """Every backtest prediction split by customer segment, each exact row once, with names and calendar columns.
+
+    A series without a mix keeps one row, segment ``UNKNOWN``.  Shares multiply the
+    cents exactly and round half up, so the parts add up to the prediction within a
+    cent each.
+    """
+    shares = mix.select(F.col("unit").alias("unit_code"), "category", "segment", "share")
+    split = (preds.distinct().join(shares, ["unit_code", "category"], "left")
+             .fillna("UNKNOWN", "segment").withColumn("share", F.coalesce("share", F.lit(1)).cast(SHARE))
+             .join(unit_names.groupBy("unit_code").agg(F.min("unit_name").alias("unit_name")), "unit_code", "left"))
+    part = lambda amount: F.round(F.col(amount) * F.col("share"), 2).cast(MONEY)
+    return split.select(
+        "model_run_id", "unit_code", "unit_name", "category", "segment", "anchor_seq", "horizon", "target_period",
+        F.floor(F.col("target_period") / 100).cast("int").alias("target_year"), (F.col("target_period") % 100).alias("target_month"),
+        "share", part("y_pred").alias("forecast"), part("lo").alias("lo"), part("hi").alias("hi"), part("y_true").alias("actual"))
+
+
+def mart_accuracy(mart: DataFrame, by: str, horizon: int = 1) -> DataFrame:
+    """Forecast, actual and error of report mart rows at one horizon, per model run and value of column ``by``."""
+    rows = mart.filter((F.col("horizon") == horizon) & F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+    error = F.sum(F.abs(F.col("forecast") - F.col("actual")))
+    return rows.groupBy("model_run_id", by).agg(
+        F.sum("forecast").cast(MONEY).alias("forecast"), F.sum("actual").cast(MONEY).alias("actual"),
+        safe_div(error, F.sum(F.abs("actual"))).alias("wape"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthcast.operators import eligibility, hindsight
+from monthcast.operators import eligibility, hindsight, mix
 from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
 
@@ -81,13 +82,13 @@ GROUP BY period, age
 """)
 
 
-FIRST_ELIGIBLE_SEQ = 12
+def _eligible_then(ctx: Context, first_seq: int) -> DataFrame:
+    return eligibility.eligibility_history(ctx.unit_monthly, ctx.tables.unit_exclusions, ctx.months, ctx.settings, first_seq, ctx.asof.seq)
 
 
-def eligibility_history(spark: SparkSession, folder: str, first_seq: int = FIRST_ELIGIBLE_SEQ) -> DataFrame:
+def eligibility_history(spark: SparkSession, folder: str, first_seq: int = 12) -> DataFrame:
     """Which units were eligible at each past month, by that month's own window, and whether they were a month before."""
-    ctx = Context(spark, folder)
-    return eligibility.eligibility_history(ctx.unit_monthly, ctx.tables.unit_exclusions, ctx.months, ctx.settings, first_seq, ctx.asof.seq)
+    return _eligible_then(Context(spark, folder), first_seq)
 
 
 _ELIGIBLE_THEN_CTE = """
@@ -116,3 +117,48 @@ SELECT CAST(v.asof_seq AS INTEGER) AS asof_seq, v.unit, len(v.reasons) = 0 AS is
        len(b.reasons) = 0 AS was_eligible
 FROM verdicts v LEFT JOIN verdicts b ON b.unit = v.unit AND b.asof_seq = v.asof_seq - 1
 """, _ELIGIBLE_THEN_CTE)
+
+
+def segment_mix_history(spark: SparkSession, folder: str, anchors: int = 12) -> DataFrame:
+    """The segment mix as it stood at each of the last backtest anchors, and at the as-of month."""
+    ctx = Context(spark, folder)
+    first = ctx.asof.seq - anchors
+    eligible = _eligible_then(ctx, first).filter("is_eligible")
+    shares = mix.segment_mix_history(ctx.cube, eligible, first, ctx.asof.seq, int(ctx.settings.mix_lookback), ctx.settings.mix_min_nonzero)
+    return shares.select(F.col("asof_seq").cast("int"), "unit", "category", "segment", "level", "share")
+
+
+SEGMENT_MIX_HISTORY_SQL = with_ctes(["months", "asof_m", "facts", "cube", "unit_monthly", "cfg"], """
+SELECT CAST(c.asof_seq AS INTEGER) AS asof_seq, c.unit, c.category, g.segment, c.level,
+       CAST(CASE WHEN c.total = 0 THEN 0 ELSE round(CAST(coalesce(t.total, 0) AS DOUBLE) / CAST(c.total AS DOUBLE), 8) END
+            AS DECIMAL(18,8)) AS share
+FROM chosen c JOIN (SELECT DISTINCT asof_seq, segment FROM base) g ON g.asof_seq = c.asof_seq
+LEFT JOIN by_segment t ON t.asof_seq = c.asof_seq AND t.segment = g.segment AND t.level = c.level
+     AND (t.unit = c.unit OR c.level IN ('CATEGORY', 'GLOBAL')) AND (t.category = c.category OR c.level IN ('UNIT', 'GLOBAL'))
+""", _ELIGIBLE_THEN_CTE + """,
+base AS (
+  SELECT v.asof_seq, u.unit, u.category, u.segment, u.seq, sum(u.gross) AS amount
+  FROM verdicts v JOIN cube u ON u.unit = v.unit CROSS JOIN cfg c
+  WHERE len(v.reasons) = 0 AND v.asof_seq >= (SELECT seq FROM asof_m) - 12 AND u.seq BETWEEN v.asof_seq - c.mix_lookback + 1 AND v.asof_seq
+  GROUP BY ALL),
+named AS (SELECT * FROM (VALUES (0, 'SERIES'), (1, 'UNIT'), (2, 'CATEGORY'), (3, 'GLOBAL')) n(gid, level)),
+by_month AS (
+  SELECT n.level, b.* FROM (
+    SELECT asof_seq, unit, category, seq, sum(amount) AS total, GROUPING(unit, category) AS gid FROM base
+    GROUP BY GROUPING SETS ((asof_seq, unit, category, seq), (asof_seq, unit, seq), (asof_seq, category, seq), (asof_seq, seq))) b
+  JOIN named n ON n.gid = b.gid),
+by_segment AS (
+  SELECT n.level, b.* FROM (
+    SELECT asof_seq, unit, category, segment, sum(amount) AS total, GROUPING(unit, category) AS gid FROM base
+    GROUP BY GROUPING SETS ((asof_seq, unit, category, segment), (asof_seq, unit, segment), (asof_seq, category, segment),
+                            (asof_seq, segment))) b
+  JOIN named n ON n.gid = b.gid),
+chosen AS (
+  SELECT s.asof_seq, s.unit, s.category, m.level, sum(m.total) AS total
+  FROM (SELECT DISTINCT asof_seq, unit, category FROM base) s JOIN by_month m ON m.asof_seq = s.asof_seq
+       AND (m.unit = s.unit OR m.level IN ('CATEGORY', 'GLOBAL')) AND (m.category = s.category OR m.level IN ('UNIT', 'GLOBAL'))
+  CROSS JOIN cfg c
+  GROUP BY s.asof_seq, s.unit, s.category, m.level, c.mix_min_nonzero
+  HAVING m.level = 'GLOBAL' OR (count(*) FILTER (WHERE m.total > 0) >= c.mix_min_nonzero AND sum(m.total) > 0)
+  QUALIFY row_number() OVER (PARTITION BY s.asof_seq, s.unit, s.category
+                             ORDER BY list_position(['SERIES', 'UNIT', 'CATEGORY', 'GLOBAL'], m.level)) = 1)""")

@@ -11,7 +11,7 @@ from monthcast.operators import reports, scoring
 from monthcast.plans import preparation
 from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
-from monthcast.sources import files
+from monthcast.sources import files, sinks
 
 _FC = ["months", "asof_m", "fc"]
 _ACT = ["months", "asof_m", "facts", "cube", "actuals", "fc"]
@@ -290,3 +290,47 @@ FROM (SELECT p.anchor_seq, sum(p.y_pred) AS f, sum(p.y_true) AS a, sum(b.budget)
       LEFT JOIN budget b ON b.unit = p.unit_code AND b.category = p.category AND b.seq = p.target_seq
       GROUP BY p.anchor_seq)
 """)
+
+
+MART_COLUMNS = ["model_run_id", "unit_code", "unit_name", "category", "segment", "anchor_seq", "horizon", "target_period",
+                "target_year", "target_month", "share", "forecast", "lo", "hi", "actual"]
+
+
+def build_report_mart(ctx: Context, model_runs: list[str] | None = None) -> DataFrame:
+    """Store the report mart of all (or the named) model runs, replacing their rows; returns what was stored."""
+    preds = ctx.predictions
+    if model_runs is not None:
+        preds = preds.filter(F.col("model_run_id").isin(model_runs))
+    rows = reports.report_mart(preds, ctx.mix, ctx.tables.unit_names).checkpoint(eager=True)
+    # Gather each run's rows in few files; Spark splits a run that is larger than a partition should be.
+    sinks.replace_slices(rows.hint("rebalance", "model_run_id"), ctx.path("report_mart"), "model_run_id")
+    stored = sinks.read_table(ctx.spark, ctx.path("report_mart")).withColumn("model_run_id", F.col("model_run_id").cast("string"))
+    return stored.join(rows.select("model_run_id").distinct(), "model_run_id", "left_semi").select(*MART_COLUMNS)
+
+
+def forecast_report_mart(spark: SparkSession, folder: str, model_runs: list[str] | None = None) -> DataFrame:
+    """The table behind the reports: every backtest prediction split by customer segment, with names and calendar columns."""
+    return build_report_mart(Context(spark, folder), model_runs)
+
+
+FORECAST_REPORT_MART_SQL = with_ctes(preparation._MIX_CTES, """
+SELECT p.model_run_id, p.unit_code, n.unit_name, p.category, coalesce(x.segment, 'UNKNOWN') AS segment, p.anchor_seq, p.horizon,
+       p.target_period, CAST(p.target_period // 100 AS INTEGER) AS target_year, p.target_period % 100 AS target_month,
+       CAST(coalesce(x.share, 1) AS DECIMAL(18,8)) AS share,
+       CAST(round(p.y_pred * coalesce(x.share, 1), 2) AS DECIMAL(18,2)) AS forecast,
+       CAST(round(p.lo * coalesce(x.share, 1), 2) AS DECIMAL(18,2)) AS lo,
+       CAST(round(p.hi * coalesce(x.share, 1), 2) AS DECIMAL(18,2)) AS hi,
+       CAST(round(p.y_true * coalesce(x.share, 1), 2) AS DECIMAL(18,2)) AS actual
+FROM (SELECT DISTINCT * FROM backtest_predictions) p
+LEFT JOIN mix x ON x.unit = p.unit_code AND x.category = p.category
+LEFT JOIN unit_names n ON n.unit_code = p.unit_code
+""", preparation._mix_sql())
+
+
+def segment_accuracy(spark: SparkSession, folder: str, by: str = "segment") -> DataFrame:
+    """Horizon-one forecast, actual and WAPE per model run and segment (or another column), read from the report mart."""
+    ctx = Context(spark, folder)
+    if sinks.read_table(spark, ctx.path("report_mart")) is None:
+        build_report_mart(ctx)
+    mart = sinks.read_table(spark, ctx.path("report_mart"))
+    return reports.mart_accuracy(mart, by)

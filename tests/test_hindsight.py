@@ -6,9 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.operators import hindsight as ops
 from monthcast.plans import hindsight
+from monthcast.plans.context import Context
 from tests.oracle import assert_matches
 
 CASES = [
@@ -16,6 +18,7 @@ CASES = [
     ("bias_calibration", hindsight.BIAS_CALIBRATION_SQL),
     ("actuals_vintages", hindsight.ACTUALS_VINTAGES_SQL),
     ("eligibility_history", hindsight.ELIGIBILITY_HISTORY_SQL),
+    ("segment_mix_history", hindsight.SEGMENT_MIX_HISTORY_SQL),
 ]
 
 
@@ -82,3 +85,13 @@ def test_late_credits_and_loads_outside_the_calendar(spark):
     facts = facts.withColumn("revenue", facts.revenue.cast("decimal(18,2)"))
     got = {r.age: (int(r.revenue_known), int(r.revenue_final), r.open_series) for r in ops.actuals_vintages(facts, days, months, 4).collect()}
     assert got == {1: (107, 82, 2), 2: (77, 82, 1), 3: (77, 82, 1)}
+
+
+def test_the_latest_month_equals_the_current_run(spark, sf001):
+    ctx = Context(spark, sf001)
+    now = hindsight.segment_mix_history(spark, sf001).filter(F.col("asof_seq") == ctx.asof.seq).drop("asof_seq")
+    mix = ctx.mix.select(*now.columns)
+    assert now.exceptAll(mix).count() == mix.exceptAll(now).count() == 0
+    verdicts = hindsight.eligibility_history(spark, sf001).filter(F.col("asof_seq") == ctx.asof.seq).select("unit", "is_eligible", "reasons")
+    current = ctx.eligibility.select(*verdicts.columns)
+    assert verdicts.exceptAll(current).count() == current.exceptAll(verdicts).count() == 0

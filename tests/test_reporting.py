@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.plans import reporting as rep
+from monthcast.plans.context import Context
+from monthcast.sources import sinks
 from tests.oracle import assert_matches
 
 CASES = [
@@ -23,6 +26,7 @@ CASES = [
     ("report_slice", rep.REPORT_SLICE_SQL),
     ("budget_backtest", rep.BUDGET_BACKTEST_SQL),
     ("forecast_revisions", rep.FORECAST_REVISIONS_SQL),
+    ("forecast_report_mart", rep.FORECAST_REPORT_MART_SQL),
 ]
 
 
@@ -64,3 +68,21 @@ def test_forecast_revisions_count_a_copied_row_once(spark):
     assert got[("U", 202601)]["latest"] == Decimal("120.00") and got[("U", 202601)]["change"] == Decimal("20.00")
     assert got[("U", 202601)]["pct_change"] == 0.2
     assert got[("U", 202602)]["status"] == "DROPPED" and got[("V", 202601)]["status"] == "NEW"
+
+
+def test_report_mart_adds_up_and_is_replaced_by_run(spark, sf0001):
+    ctx = Context(spark, sf0001)
+    first = rep.build_report_mart(ctx).checkpoint()
+    rows, runs = first.count(), [r[0] for r in first.select("model_run_id").distinct().collect()]
+    key = ["model_run_id", "unit_code", "category", "anchor_seq", "horizon"]
+    whole = ctx.predictions.distinct().groupBy(*key).agg(F.sum("y_pred").alias("whole"), F.count("*").alias("copies"))
+    parts = first.groupBy(*key).agg(F.sum("forecast").alias("parts"), F.count("*").alias("n"), F.sum("share").alias("shares"))
+    both = whole.join(parts, key, "full")
+    assert both.filter("whole is null and parts is not null or whole is not null and parts is null").count() == 0
+    assert both.filter("shares > 0 and abs(whole - parts) > 0.01 * n").count() == 0
+    assert rep.build_report_mart(ctx, runs[:1]).count() < rows
+    assert sinks.read_table(spark, ctx.path("report_mart")).count() == rows
+    # The report reads the stored table and its segments add up to the run's total.
+    total = rep.segment_accuracy(spark, sf0001).groupBy("model_run_id").agg(F.sum("forecast").alias("f"))
+    known = first.filter("horizon = 1 and forecast is not null and actual is not null").groupBy("model_run_id").agg(F.sum("forecast").alias("g"))
+    assert total.join(known, "model_run_id").filter("f = g").count() == len(runs) == total.count()
