@@ -20,6 +20,11 @@ def distinct_predictions(preds: DataFrame) -> DataFrame:
     return preds.distinct()
 
 
+def latest_predictions(preds: DataFrame) -> DataFrame:
+    """The champion's last prediction of each series, anchor and horizon; later ones have a higher ``prediction_id``."""
+    return preds.groupBy(*PRED_KEY, "target_seq").agg(F.max_by("y_pred", "prediction_id").alias("y_pred"))
+
+
 def registered(preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Predictions of registered model runs, each row once, with run id and family.
 

@@ -90,7 +90,7 @@ class Context:
         return f"{self.warehouse}/{table}"
 
     # -- shared intermediates -------------------------------------------------
-    def _stored(self, name: str, tables: list[str], build: Callable[[], DataFrame], extra: tuple = ()) -> DataFrame:
+    def shared(self, name: str, tables: list[str], build: Callable[[], DataFrame], extra: tuple = ()) -> DataFrame:
         """``build()`` once per application, set of input files and ``extra`` run parameters.
 
         It is rebuilt whenever an input file changes.
@@ -116,7 +116,7 @@ class Context:
         stages restart from the stored aggregate if an executor is lost.
         """
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return self._stored("cube", ["revenue_facts", "fiscal_days"],
+        return self.shared("cube", ["revenue_facts", "fiscal_days"],
                             lambda: facts.monthly_cube(self.facts, self.months).checkpoint(eager=True))
 
     @cached_property
@@ -134,7 +134,7 @@ class Context:
     @cached_property
     def eligibility(self) -> DataFrame:
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return self._stored(
+        return self.shared(
             "eligibility", ["revenue_facts", "fiscal_days", "forecast_settings", "unit_exclusions"],
             lambda: eligibility.evaluate_eligibility(self.lookback_stats, self.exclusions, self.settings, self.asof,
                                                      self.run_id, self.now).checkpoint(eager=True),
@@ -169,7 +169,7 @@ class Context:
     def stored_training(self) -> DataFrame:
         """The training set materialised in the shared folder, for jobs that read it several times."""
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return self._stored(
+        return self.shared(
             "training", ["revenue_facts", "fiscal_days", "forecast_settings", "unit_exclusions"],
             lambda: self.training.checkpoint(eager=True), (self.asof.period, self.run_id, self.now))
 
@@ -188,7 +188,7 @@ class Context:
         from monthcast.operators.metrics import prediction_errors
 
         self.warehouse  # registers the shared folder as the checkpoint folder
-        return self._stored("errors", ["backtest_predictions", "model_runs"],
+        return self.shared("errors", ["backtest_predictions", "model_runs"],
                             lambda: prediction_errors(self.predictions, self.model_runs).checkpoint(eager=True))
 
     def model_run_of_asof(self, asof_period: int | None = None) -> str:

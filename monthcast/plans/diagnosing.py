@@ -376,37 +376,3 @@ MODEL_RUN_SUMMARY_SQL = """
 SELECT scope, family, status, count(*) AS runs, min(started_at) AS first_started, max(started_at) AS last_started
 FROM model_runs GROUP BY scope, family, status
 """
-
-
-def segment_backtest_accuracy(spark: SparkSession, folder: str, model_run_id: str | None = None) -> DataFrame:
-    """How well the segment split holds: the current mix applied to horizon-one backtests, per segment.
-
-    Each champion (or named run) prediction at horizon one is split by the
-    series' stored mix shares and compared with the segment's actual revenue in
-    the target month, from the same monthly aggregate of the facts.
-    """
-    ctx = Context(spark, folder)
-    run = model_run_id or champion_model_run(ctx)
-    preds = ctx.errors.filter((F.col("model_run_id") == run) & (F.col("horizon") == 1)
-                              & F.col("y_pred").isNotNull()).select("unit_code", "category", "target_seq", "y_pred")
-    split = scoring.disaggregate(preds, ctx.mix, amount="y_pred")
-    return diagnostics.segment_split_accuracy(split, ctx.cube)
-
-
-SEGMENT_BACKTEST_ACCURACY_SQL = with_ctes(preparation._MIX_CTES + _CH, """
-SELECT segment, count(*) AS rows, CAST(sum(f) AS DECIMAL(18,2)) AS forecast, CAST(sum(a) AS DECIMAL(18,2)) AS actual,
-       CAST(sum(abs(f - a)) AS DECIMAL(18,2)) AS abs_error,
-       CAST(sum(abs(f - a)) AS DOUBLE) / nullif(CAST(sum(abs(a)) AS DOUBLE), 0) AS wape,
-       CAST(sum(f - a) AS DOUBLE) / nullif(CAST(sum(abs(a)) AS DOUBLE), 0) AS bias
-FROM (
-  SELECT coalesce(s.segment, c.segment) AS segment, coalesce(s.f, 0) AS f, coalesce(c.net, 0) AS a
-  FROM split s FULL OUTER JOIN (
-    SELECT c.unit AS unit_code, c.category, c.segment, c.seq AS target_seq, c.net FROM cube c
-    WHERE (c.unit, c.category, c.seq) IN (SELECT DISTINCT unit_code, category, target_seq FROM split)) c
-  ON s.unit_code = c.unit_code AND s.category = c.category AND s.target_seq = c.target_seq AND s.segment = c.segment)
-GROUP BY segment
-""", preparation._mix_sql() + """,
-split AS (
-  SELECT e.unit_code, e.category, e.target_seq, x.segment, CAST(round(e.y_pred * x.share, 2) AS DECIMAL(18,2)) AS f
-  FROM errs e JOIN mix x ON x.unit = e.unit_code AND x.category = e.category
-  WHERE e.model_run_id = (SELECT model_run_id FROM champion) AND e.horizon = 1 AND e.y_pred IS NOT NULL)""")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators import eligibility, hindsight, mix
+from monthcast.functions.columns import MONEY
+from monthcast.operators import diagnostics, eligibility, hindsight, metrics, mix
 from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
 
@@ -121,21 +122,17 @@ FROM verdicts v LEFT JOIN verdicts b ON b.unit = v.unit AND b.asof_seq = v.asof_
 
 def segment_mix_history(spark: SparkSession, folder: str, anchors: int = 12) -> DataFrame:
     """The segment mix as it stood at each of the last backtest anchors, and at the as-of month."""
-    ctx = Context(spark, folder)
+    return _mix_then(Context(spark, folder), anchors)
+
+
+def _mix_then(ctx: Context, anchors: int = 12) -> DataFrame:
     first = ctx.asof.seq - anchors
     eligible = _eligible_then(ctx, first).filter("is_eligible")
     shares = mix.segment_mix_history(ctx.cube, eligible, first, ctx.asof.seq, int(ctx.settings.mix_lookback), ctx.settings.mix_min_nonzero)
     return shares.select(F.col("asof_seq").cast("int"), "unit", "category", "segment", "level", "share")
 
 
-SEGMENT_MIX_HISTORY_SQL = with_ctes(["months", "asof_m", "facts", "cube", "unit_monthly", "cfg"], """
-SELECT CAST(c.asof_seq AS INTEGER) AS asof_seq, c.unit, c.category, g.segment, c.level,
-       CAST(CASE WHEN c.total = 0 THEN 0 ELSE round(CAST(coalesce(t.total, 0) AS DOUBLE) / CAST(c.total AS DOUBLE), 8) END
-            AS DECIMAL(18,8)) AS share
-FROM chosen c JOIN (SELECT DISTINCT asof_seq, segment FROM base) g ON g.asof_seq = c.asof_seq
-LEFT JOIN by_segment t ON t.asof_seq = c.asof_seq AND t.segment = g.segment AND t.level = c.level
-     AND (t.unit = c.unit OR c.level IN ('CATEGORY', 'GLOBAL')) AND (t.category = c.category OR c.level IN ('UNIT', 'GLOBAL'))
-""", _ELIGIBLE_THEN_CTE + """,
+_MIX_THEN_CTE = _ELIGIBLE_THEN_CTE + """,
 base AS (
   SELECT v.asof_seq, u.unit, u.category, u.segment, u.seq, sum(u.gross) AS amount
   FROM verdicts v JOIN cube u ON u.unit = v.unit CROSS JOIN cfg c
@@ -161,4 +158,49 @@ chosen AS (
   GROUP BY s.asof_seq, s.unit, s.category, m.level, c.mix_min_nonzero
   HAVING m.level = 'GLOBAL' OR (count(*) FILTER (WHERE m.total > 0) >= c.mix_min_nonzero AND sum(m.total) > 0)
   QUALIFY row_number() OVER (PARTITION BY s.asof_seq, s.unit, s.category
-                             ORDER BY list_position(['SERIES', 'UNIT', 'CATEGORY', 'GLOBAL'], m.level)) = 1)""")
+                             ORDER BY list_position(['SERIES', 'UNIT', 'CATEGORY', 'GLOBAL'], m.level)) = 1),
+history AS (
+  SELECT CAST(c.asof_seq AS INTEGER) AS asof_seq, c.unit, c.category, g.segment, c.level,
+         CAST(CASE WHEN c.total = 0 THEN 0 ELSE round(CAST(coalesce(t.total, 0) AS DOUBLE) / CAST(c.total AS DOUBLE), 8) END
+              AS DECIMAL(18,8)) AS share
+  FROM chosen c JOIN (SELECT DISTINCT asof_seq, segment FROM base) g ON g.asof_seq = c.asof_seq
+  LEFT JOIN by_segment t ON t.asof_seq = c.asof_seq AND t.segment = g.segment AND t.level = c.level
+       AND (t.unit = c.unit OR c.level IN ('CATEGORY', 'GLOBAL')) AND (t.category = c.category OR c.level IN ('UNIT', 'GLOBAL')))"""
+_THEN = ["months", "asof_m", "facts", "cube", "unit_monthly", "cfg"]
+
+SEGMENT_MIX_HISTORY_SQL = with_ctes(_THEN, "SELECT * FROM history", _MIX_THEN_CTE)
+
+
+def segment_backtest_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the segment split holds: the champion's horizon-one backtests, split by the mix known at each anchor.
+
+    Each prediction is compared with the segments' actual revenue in the target
+    month, from the same monthly aggregate of the facts.
+    """
+    ctx = Context(spark, folder)
+    preds = metrics.latest_predictions(ctx.tables.champion_backtests.filter(F.col("horizon") == 1)).filter(F.col("y_pred").isNotNull())
+    mix_then = _mix_then(ctx).withColumnRenamed("unit", "unit_code").withColumnRenamed("asof_seq", "anchor_seq")
+    split = preds.join(mix_then, ["unit_code", "category", "anchor_seq"]).withColumn(
+        "forecast_seg", F.round(F.col("y_pred") * F.col("share"), 2).cast(MONEY))
+    return diagnostics.segment_split_accuracy(split, ctx.cube)
+
+
+SEGMENT_BACKTEST_ACCURACY_SQL = with_ctes(_THEN, """
+SELECT segment, count(*) AS rows, CAST(sum(f) AS DECIMAL(18,2)) AS forecast, CAST(sum(a) AS DECIMAL(18,2)) AS actual,
+       CAST(sum(abs(f - a)) AS DECIMAL(18,2)) AS abs_error,
+       CAST(sum(abs(f - a)) AS DOUBLE) / nullif(CAST(sum(abs(a)) AS DOUBLE), 0) AS wape,
+       CAST(sum(f - a) AS DOUBLE) / nullif(CAST(sum(abs(a)) AS DOUBLE), 0) AS bias
+FROM (
+  SELECT coalesce(s.segment, c.segment) AS segment, coalesce(s.f, 0) AS f, coalesce(c.net, 0) AS a
+  FROM split s FULL OUTER JOIN (
+    SELECT c.unit AS unit_code, c.category, c.segment, c.seq AS target_seq, c.net FROM cube c
+    WHERE (c.unit, c.category, c.seq) IN (SELECT DISTINCT unit_code, category, target_seq FROM split)) c
+  ON s.unit_code = c.unit_code AND s.category = c.category AND s.target_seq = c.target_seq AND s.segment = c.segment)
+GROUP BY segment
+""", _MIX_THEN_CTE + """,
+split AS (
+  SELECT p.unit_code, p.category, p.target_seq, h.segment, CAST(round(p.y_pred * h.share, 2) AS DECIMAL(18,2)) AS f
+  FROM (SELECT * FROM champion_backtests WHERE horizon = 1
+        QUALIFY row_number() OVER (PARTITION BY unit_code, category, anchor_seq ORDER BY prediction_id DESC) = 1) p
+  JOIN history h ON h.unit = p.unit_code AND h.category = p.category AND h.asof_seq = p.anchor_seq
+  WHERE p.y_pred IS NOT NULL)""")

@@ -27,6 +27,9 @@ REQUIRED_COLUMNS = {
         "model_run_id", "unit_code", "category", "anchor_period", "anchor_seq", "horizon",
         "target_period", "target_seq", "y_true", "y_pred", "lo", "hi", "created_at",
     ],
+    "champion_backtests": [
+        "prediction_id", "unit_code", "category", "anchor_seq", "horizon", "target_seq", "y_pred",
+    ],
     "published_forecast": [
         "forecast_run_id", "model_run_id", "family", "scope", "unit_code", "category",
         "asof_period", "horizon", "target_period", "target_seq", "forecast", "lo", "hi",

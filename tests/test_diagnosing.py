@@ -30,7 +30,6 @@ CASES = [
     ("forecast_profile", dg.FORECAST_PROFILE_SQL),
     ("latest_run", dg.LATEST_RUN_SQL),
     ("model_run_summary", dg.MODEL_RUN_SUMMARY_SQL),
-    ("segment_backtest_accuracy", dg.SEGMENT_BACKTEST_ACCURACY_SQL),
 ]
 
 
@@ -59,12 +58,3 @@ def test_segment_split_accuracy_counts_unmixed_segments(spark):
     assert float(got["A"]["abs_error"]) == 10.0 and float(got["B"]["actual"]) == 0.0
     assert float(got["C"]["forecast"]) == 0.0 and got["C"]["wape"] == 1.0
     assert got["B"]["wape"] is None
-
-
-def test_segment_backtest_accuracy_on_odd_rows(spark):
-    import os
-
-    from tests.conftest import data_root
-
-    odd = os.path.join(data_root(), "odd")
-    assert_matches(dg.segment_backtest_accuracy(spark, odd), odd, dg.SEGMENT_BACKTEST_ACCURACY_SQL)

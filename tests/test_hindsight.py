@@ -19,6 +19,7 @@ CASES = [
     ("actuals_vintages", hindsight.ACTUALS_VINTAGES_SQL),
     ("eligibility_history", hindsight.ELIGIBILITY_HISTORY_SQL),
     ("segment_mix_history", hindsight.SEGMENT_MIX_HISTORY_SQL),
+    ("segment_backtest_accuracy", hindsight.SEGMENT_BACKTEST_ACCURACY_SQL),
 ]
 
 
