@@ -258,13 +258,19 @@ FROM j GROUP BY target_period
 # -- managed tables and safe deletes ------------------------------------------------------------------
 
 def prediction_store(ctx: Context) -> str:
-    """Path of the engine's predictions table; the first use adopts the delivered predictions."""
+    """Path of the engine's predictions table, stored by model run; the first use adopts the delivered predictions."""
     path = ctx.path("prediction_store")
     if sinks.read_table(ctx.spark, path) is None:
-        sinks.overwrite_current(ctx.predictions, path)
+        sinks.replace_slices(ctx.predictions, path, "model_run_id")
     return path
 
 
+def stored_predictions(ctx: Context) -> DataFrame:
+    """The rows of the predictions table, with its columns in the order of the delivered ones."""
+    return sinks.read_table(ctx.spark, prediction_store(ctx)).select(
+        *[F.col(f.name).cast(f.dataType) for f in ctx.predictions.schema.fields])
+
+
 def registry_store(ctx: Context) -> str:
     """Path of the engine's model registry; the first use adopts the delivered model runs."""
     path = ctx.path("model_registry")
@@ -286,6 +292,13 @@ def _backup_path(ctx: Context) -> str:
     return ctx.path("prediction_backups")
 
 
+def _delete_from_runs(store: DataFrame, hit: Column, path: str) -> None:
+    """Write the predictions of those model runs again that lose rows; all others stay as they are."""
+    touched = store.filter(hit).select("model_run_id").distinct().checkpoint(eager=True)
+    kept = store.join(touched, "model_run_id", "left_semi").filter(~hit).checkpoint(eager=True)
+    sinks.replace_slices(kept, path, "model_run_id", touched)
+
+
 def safe_delete(ctx: Context, predicate: Column | str | None, stamp: str | None = None) -> dict:
     """Delete prediction rows where ``predicate`` is true, after a verified stamped backup.
 
@@ -302,7 +315,7 @@ def safe_delete(ctx: Context, predicate: Column | str | None, stamp: str | None
     store_path = prediction_store(ctx)
     stamp = _check_stamp(stamp or backup_stamp(ctx))
     bpath = _backup_path(ctx)
-    store = sinks.read_table(spark, store_path)
+    store = stored_predictions(ctx)
     matching = store.filter(hit)
     to_delete = matching.count()
     if sinks.exists(spark, f"{bpath}/stamp={stamp}"):
@@ -315,7 +328,8 @@ def safe_delete(ctx: Context, predicate: Column | str | None, stamp: str | None
     backed = sinks.read_stamped(spark, bpath, PREDICTION_DDL, stamp).count()
     if backed != to_delete:
         raise RuntimeError(f"backup {stamp} holds {backed} rows but {to_delete} match; nothing was deleted")
-    after = sinks.overwrite_current(store.filter(~hit), store_path)
+    _delete_from_runs(store, hit, store_path)
+    after = stored_predictions(ctx)
     left = after.filter(hit).count()
     if left:
         raise RuntimeError(f"{left} matching rows remain after the delete; restore from backup {stamp}")
@@ -347,7 +361,7 @@ def delete_predictions(spark: SparkSession, folder: str, predicate: Column | str
     """Safe delete of the predictions where ``predicate`` is true; returns the table after it."""
     ctx = Context(spark, folder)
     safe_delete(ctx, predicate, stamp)
-    return sinks.read_table(spark, prediction_store(ctx))
+    return stored_predictions(ctx)
 
 
 def purge_unregistered_predictions(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
@@ -399,7 +413,10 @@ def retire_family(ctx: Context, family: str = "ridge", stamp: str | None = None)
         if rows.exceptAll(archive.drop("stamp")).take(1):
             raise RuntimeError(f"{table} rows of {family} are missing from archive {stamp}; nothing more deleted")
         if rows.take(1):
-            sinks.overwrite_current(store.filter(~hit), stores[table])
+            if table == "PREDICTIONS":
+                _delete_from_runs(store, hit, stores[table])
+            else:
+                sinks.overwrite_current(store.filter(~hit), stores[table])
         archived = archive.count()
         remaining = sinks.read_table(spark, stores[table]).filter(hit).count()
         out.append((table, archived, archived - remaining))

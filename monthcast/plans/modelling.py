@@ -62,7 +62,7 @@ def store_training_set(ctx: Context) -> DataFrame:
     """Upsert the training set (hash over keys and values) and replace the run's per-run copy."""
     rows = ctx.stored_training
     keys = ["unit", "category", "anchor_seq", "horizon"]
-    sinks.upsert_changed(ctx.path("training_set"), rows.drop("built_at"), keys, "row_hash", "built_at", ctx.now)
+    sinks.upsert_changed(ctx.path("training_set"), rows.drop("built_at"), keys, "row_hash", "built_at", ctx.now, "anchor_seq")
     sinks.replace_slice(rows.withColumn("asof_period", F.lit(ctx.asof.period)), ctx.path("training_set_by_run"),
                         {"run_id": ctx.run_id})
     return sinks.read_slice(ctx.spark, ctx.path("training_set_by_run"), {"run_id": ctx.run_id})

@@ -298,7 +298,7 @@ BUDGET_COLUMNS = ["unit", "category", "period", "seq", "month_start", "month_end
 def store_series_table(ctx: Context, rows: DataFrame, name: str, stamp: str) -> None:
     """Upsert into the current table by key (only changed hashes) and replace the run's per-run copy."""
     key = ["unit", "category", "period"]
-    sinks.upsert_changed(ctx.path(name), rows, key, "row_hash", stamp, ctx.now)
+    sinks.upsert_changed(ctx.path(name), rows, key, "row_hash", stamp, ctx.now, "period")
     per_run = rows.withColumn("asof_period", F.lit(ctx.asof.period)).withColumn(
         stamp, F.lit(ctx.now).cast("timestamp_ntz"))
     sinks.replace_slice(per_run, ctx.path(f"{name}_by_run"), {"run_id": ctx.run_id})
@@ -356,9 +356,9 @@ def actuals_restatement_merge(spark: SparkSession, folder: str,
     before = actuals_from(ctx.facts.filter(F.col("loaded_at") < F.lit(cutoff)))
     path = ctx.path("actuals_restated")
     target = before.withColumn("loaded_at", F.lit(cutoff).cast("timestamp_ntz"))
-    sinks.overwrite_current(target, path)
+    sinks.replace_slices(target, path, "period", sinks.read_table(spark, path))
     source = actuals_from(ctx.facts)
-    return sinks.upsert_changed(path, source, ["unit", "category", "period"], "row_hash", "loaded_at", now) \
+    return sinks.upsert_changed(path, source, ["unit", "category", "period"], "row_hash", "loaded_at", now, "period") \
         .select(*cols, "loaded_at")
 
 
@@ -393,7 +393,7 @@ def store_mix(ctx: Context) -> DataFrame:
                                       F.col("share").cast("string"))))
     rows = rows.checkpoint(eager=True)
     sinks.upsert_changed(ctx.path("mix"), rows, ["asof_period", "unit", "category", "segment"], "row_hash",
-                         "computed_at", ctx.now)
+                         "computed_at", ctx.now, "asof_period")
     sinks.replace_slice(rows.withColumn("computed_at", F.lit(ctx.now).cast("timestamp_ntz")),
                         ctx.path("mix_by_run"), {"run_id": ctx.run_id})
     return sinks.read_slice(ctx.spark, ctx.path("mix_by_run"), {"run_id": ctx.run_id})

@@ -302,8 +302,7 @@ def build_report_mart(ctx: Context, model_runs: list[str] | None = None) -> Data
     if model_runs is not None:
         preds = preds.filter(F.col("model_run_id").isin(model_runs))
     rows = reports.report_mart(preds, ctx.mix, ctx.tables.unit_names).checkpoint(eager=True)
-    # Gather each run's rows in few files; Spark splits a run that is larger than a partition should be.
-    sinks.replace_slices(rows.hint("rebalance", "model_run_id"), ctx.path("report_mart"), "model_run_id")
+    sinks.replace_slices(rows, ctx.path("report_mart"), "model_run_id")
     stored = sinks.read_table(ctx.spark, ctx.path("report_mart")).withColumn("model_run_id", F.col("model_run_id").cast("string"))
     return stored.join(rows.select("model_run_id").distinct(), "model_run_id", "left_semi").select(*MART_COLUMNS)
 

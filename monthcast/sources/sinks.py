@@ -7,9 +7,12 @@ DataFrame and writes it with Spark's own write modes:
   and replaced one slice at a time with dynamic partition overwrite.  Every slice
   carries one marker row, so replacing a slice with no rows still clears it;
   :func:`read_table` hides the markers.
-* a *current* table is rewritten whole after a keyed merge.  The merged result is
-  checkpointed into the shared folder first, which cuts its lineage to the old
-  files, so the overwrite never reads what it is replacing.
+* a *current* table is merged by key.  If it is partitioned (by month, by model run),
+  only partitions with changed rows are written again; otherwise it is one partition.
+
+Spark writes the new files of a partition in full before it removes the old ones, so
+a failed write leaves the table as it was.  New contents are checkpointed into the
+shared folder first, which cuts their lineage to the files that they replace.
 
 These assume one writer per table, as a scheduled monthly job has.
 """
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LIVE = "_live"
+# The one partition of tables that are always replaced as a whole.
+WHOLE = "_whole"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +46,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     except AnalysisException:
         return None
     if LIVE in df.columns:
-        df = df.filter(F.col(LIVE)).drop(LIVE)
+        df = df.filter(F.col(LIVE)).drop(LIVE, WHOLE)
     return df
 
 
@@ -68,10 +73,21 @@ def replace_slice(df: DataFrame, path: str, slice_values: dict[str, object]) ->
         .parquet(path))
 
 
-def replace_slices(df: DataFrame, path: str, key: str) -> None:
-    """Replace, in one write, the slices of every ``key`` value in ``df``; slices without rows in it stay."""
-    body = df.select(*[c for c in df.columns if c != key], F.lit(True).alias(LIVE), F.col(key).cast("string").alias(key))
-    body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+def replace_slices(df: DataFrame, path: str, key: str, touched: DataFrame | None = None) -> None:
+    """Replace, in one write, the slices of every ``key`` value in ``df``; slices without rows in it stay.
+
+    ``touched`` may list further values (column ``key``); their slices are emptied if ``df`` has no rows for them.
+    """
+    others = [c for c in df.columns if c != key]
+    body = df.select(*others, F.lit(True).alias(LIVE), key)
+    if touched is not None:
+        types = {f.name: f.dataType for f in df.schema.fields}
+        emptied = touched.select(key).distinct().checkpoint(eager=True)
+        body = body.unionByName(emptied.select(
+            *[F.lit(None).cast(types[c]).alias(c) for c in others], F.lit(False).alias(LIVE), key))
+    # Gather each slice's rows in few files; Spark splits a slice that is larger than a partition should be.
+    (body.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
 
 
 def read_slice(spark: SparkSession, path: str, slice_values: dict[str, object]) -> DataFrame:
@@ -119,24 +135,32 @@ def merge_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[st
 
 
 def overwrite_current(df: DataFrame, path: str) -> DataFrame:
-    """Replace a whole current table with ``df`` (which may read the old files).
+    """Replace a whole current table with ``df`` (which may read the old files); returns the written table."""
+    replace_slice(df.checkpoint(eager=True), path, {WHOLE: "0"})
+    return read_table(df.sparkSession, path)
 
-    The result is checkpointed into the shared folder before the overwrite, so the
-    write never reads the files it replaces; the written table is returned.
-    """
-    spark = df.sparkSession
-    frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
+def upsert_changed(path: str, source: DataFrame, keys: Sequence[str], hash_col: str, stamp_col: str, now,
+                   partition: str) -> DataFrame:
+    """Upsert ``source`` into the current table at ``path`` by ``keys`` (see :func:`merge_changed`).
 
-def upsert_changed(path: str, source: DataFrame, keys: Sequence[str], hash_col: str = "row_hash",
-                   stamp_col: str = "loaded_at", now=None) -> DataFrame:
-    """Upsert ``source`` into the current table at ``path`` by ``keys`` (see :func:`merge_changed`)."""
+    ``partition`` is the key column by which the table is stored.  Only partitions
+    with new or changed rows are merged and written.
+    """
     spark = source.sparkSession
     reject_duplicate_keys(source, keys, "upsert source")
-    merged = merge_changed(read_table(spark, path), source, keys, hash_col, stamp_col, now)
-    return overwrite_current(merged, path)
+    target = read_table(spark, path)
+    if target is None:
+        replace_slices(merge_changed(None, source, keys, hash_col, stamp_col, now), path, partition)
+        return read_table(spark, path)
+    # Hashes cover the keys, so a row is new or changed if the table does not have its key with this hash.
+    same = _null_safe_join([*keys, hash_col], "s", "t")
+    touched = source.alias("s").join(target.select(*keys, hash_col).alias("t"), same, "left_anti").select(partition).distinct()
+    touched = touched.checkpoint(eager=True)
+    part = lambda df: df.join(touched, partition, "left_semi")
+    merged = merge_changed(part(target), part(source), keys, hash_col, stamp_col, now)
+    replace_slices(merged.checkpoint(eager=True), path, partition)
+    return read_table(spark, path)
 
 
 def upsert(path: str, source: DataFrame, keys: Sequence[str], update_matches: bool = True) -> DataFrame:
@@ -175,8 +199,14 @@ def append_aligned(df: DataFrame, path: str) -> None:
     if target is None:
         df.write.mode("append").parquet(path)
         return
-    types = {f.name: f.dataType for f in target.schema.fields}
-    align_to(df, target.columns, types).write.mode("append").parquet(path)
+    rows = align_to(df, target.columns, {f.name: f.dataType for f in target.schema.fields})
+    stored = spark.read.parquet(path).columns
+    if LIVE in stored:
+        rows = rows.withColumn(LIVE, F.lit(True))
+    # Partition columns come last when a partitioned table is read.
+    partition = [WHOLE] if WHOLE in stored else stored[stored.index(LIVE) + 1:] if LIVE in stored else []
+    rows = rows.withColumn(WHOLE, F.lit("0")) if WHOLE in stored else rows
+    rows.write.mode("append").partitionBy(*partition).parquet(path)
 
 
 def write_once(df: DataFrame, path: str) -> None:
