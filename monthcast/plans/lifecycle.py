@@ -14,9 +14,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators import snapshots
+from monthcast.operators import series, snapshots
 from monthcast.plans import modelling
-from monthcast.plans.context import HORIZON, Context
+from monthcast.plans.context import HISTORY, HORIZON, Context
 from monthcast.plans.sql_common import with_ctes
 from monthcast.sources import sinks
 
@@ -212,24 +212,32 @@ ARCHIVE_SNAPSHOT_SQL = with_ctes(_SNAP, "SELECT stamp, unit_code, category, hori
 # -- month close -------------------------------------------------------------------------------------
 
 def _close_inputs(ctx: Context, stamp: str | None) -> tuple[DataFrame, DataFrame]:
-    """Horizon-one snapshot rows and the actuals of closed months."""
-    return snapshot_rows(ctx, stamp).filter(F.col("horizon") == 1), ctx.actuals
+    """Horizon-one forecasts of the as-of month, and actuals up to the month that is closing, the one after it.
+
+    Forecasts are those last published, whichever model made them, or those of a
+    named snapshot.  A series that repeats counts with its largest forecast.
+    """
+    rows = ctx.forecast_rows().filter(F.col("asof_period") == ctx.asof.period) if stamp is None else snapshot_rows(ctx, stamp)
+    forecasts = rows.filter(F.col("horizon") == 1).groupBy("unit_code", "category", "horizon", "target_period").agg(
+        F.max("forecast").alias("forecast"))
+    return forecasts, series.monthly_actuals(ctx.cube, ctx.months, ctx.asof.seq + 1, HISTORY)
 
 
 def close_reconciliation(spark: SparkSession, folder: str, stamp: str | None = None, n: int = 50) -> DataFrame:
-    """Horizon-one snapshot forecasts against the closed month's actuals, banded by gap % of forecast."""
-    snap, actuals = _close_inputs(Context(spark, folder), stamp)
-    return snapshots.close_reconciliation(snap, actuals, n)
+    """Horizon-one forecasts against the closing month's actuals, banded by gap % of forecast."""
+    forecasts, actuals = _close_inputs(Context(spark, folder), stamp)
+    return snapshots.close_reconciliation(forecasts, actuals, n)
 
 
 _CLOSE_CTE = """
-h1 AS (SELECT * FROM snap WHERE horizon = 1),
+h1 AS (
+  SELECT unit_code, category, target_period, max(forecast) AS forecast FROM fc
+  WHERE asof_period = (SELECT period FROM asof_m) AND horizon = 1 GROUP BY ALL),
 act AS (
   SELECT c.unit AS unit_code, c.category, c.period AS target_period, CAST(sum(c.net) AS DECIMAL(18,2)) AS actual
-  FROM cube c WHERE c.period IN (SELECT target_period FROM h1)
-    AND c.period <= (SELECT period FROM asof_m) GROUP BY ALL),
+  FROM cube c WHERE c.seq <= (SELECT seq FROM asof_m) + 1 GROUP BY ALL),
 j AS (SELECT h1.*, act.actual FROM h1 JOIN act USING (unit_code, category, target_period))"""
-_CLOSE = ["months", "asof_m", "facts", "cube", "preds", "errs", "champion_run", "micro", "champion", "fc"]
+_CLOSE = ["months", "asof_m", "facts", "cube", "fc"]
 
 CLOSE_RECONCILIATION_SQL = with_ctes(_CLOSE, """
 SELECT unit_code, category, forecast, actual, gap, gap_pct,
@@ -238,13 +246,13 @@ FROM (SELECT *, CAST(actual - forecast AS DECIMAL(18,2)) AS gap,
              CASE WHEN forecast <> 0 THEN CAST(actual - forecast AS DOUBLE) / CAST(forecast AS DOUBLE) * 100 END
                AS gap_pct FROM j)
 ORDER BY abs(gap) DESC, unit_code, category LIMIT 50
-""", _SNAP_CTE.format(stamp=_STAMP_SQL) + "," + _CLOSE_CTE)
+""", _CLOSE_CTE)
 
 
 def close_accuracy(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
     """Per target month at horizon one: forecast and actual totals, bias % and WAPE % over the signed actual."""
-    snap, actuals = _close_inputs(Context(spark, folder), stamp)
-    return snapshots.close_accuracy(snap, actuals)
+    forecasts, actuals = _close_inputs(Context(spark, folder), stamp)
+    return snapshots.close_accuracy(forecasts, actuals)
 
 
 CLOSE_ACCURACY_SQL = with_ctes(_CLOSE, """
@@ -252,7 +260,7 @@ SELECT target_period, CAST(sum(forecast) AS DECIMAL(18,2)) AS forecast, CAST(sum
        CAST(sum(forecast) - sum(actual) AS DOUBLE) / nullif(CAST(sum(actual) AS DOUBLE), 0) * 100 AS bias_pct,
        CAST(sum(abs(forecast - actual)) AS DOUBLE) / nullif(CAST(sum(actual) AS DOUBLE), 0) * 100 AS wape_pct
 FROM j GROUP BY target_period
-""", _SNAP_CTE.format(stamp=_STAMP_SQL) + "," + _CLOSE_CTE)
+""", _CLOSE_CTE)
 
 
 # -- managed tables and safe deletes ------------------------------------------------------------------

@@ -12,6 +12,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast.operators import snapshots
 from monthcast.plans import lifecycle as lc
 from monthcast.plans.context import Context
 from tests.conftest import data_root
@@ -50,10 +51,28 @@ def test_verify_and_restore_match_reference_sql(spark, folder):
 
 
 def test_close_matches_reference_sql(spark, folder):
+    assert lc.close_reconciliation(spark, folder).count() > 0
     assert_matches(lc.close_reconciliation(spark, folder), folder, lc.CLOSE_RECONCILIATION_SQL)
     assert_matches(lc.close_accuracy(spark, folder), folder, lc.CLOSE_ACCURACY_SQL)
 
 
+def test_close_of_a_made_up_month(spark):
+    # Made-up snapshot and actuals of one closed month, with known gaps.
+    snap = spark.createDataFrame([("1", "A", 1, 202601, 100.0), ("2", "A", 1, 202601, 200.0), ("3", "A", 1, 202601, 0.0),
+                                  ("4", "A", 1, 202601, 50.0), ("1", "A", 2, 202602, 100.0), ("5", "A", 1, 202601, 70.0)],
+                                 "unit_code string, category string, horizon int, target_period int, forecast double")
+    actuals = spark.createDataFrame([("1", "A", 202601, 104.0), ("2", "A", 202601, 186.0), ("3", "A", 202601, 7.0), ("4", "A", 202601, 30.0),
+                                     ("1", "A", 202602, 999.0)], "unit string, category string, period int, revenue double")
+    money = lambda df, c: df.withColumn(c, F.col(c).cast("decimal(18,2)"))
+    snap, actuals = money(snap, "forecast"), money(actuals, "revenue")
+    rows = snapshots.close_reconciliation(snap, actuals).collect()
+    assert [(r.unit_code, float(r.gap), r.gap_pct and round(r.gap_pct, 9), r.band) for r in rows] == [
+        ("4", -20, -40, "OVER_10"), ("2", -14, -7, "UNDER_10"), ("3", 7, None, "OVER_10"), ("1", 4, 4, "UNDER_5")]
+    [total] = snapshots.close_accuracy(snap, actuals).collect()
+    assert (float(total.forecast), float(total.actual)) == (350, 327)
+    assert total.bias_pct == pytest.approx(100 * 23 / 327) and total.wape_pct == pytest.approx(100 * 45 / 327)
+
+
 def test_archive_keeps_every_row_and_empties_the_live_snapshot(spark, folder):
     ctx = Context(spark, folder)
     before = lc.snapshot_rows(ctx).count()
