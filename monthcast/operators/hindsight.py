@@ -46,18 +46,22 @@ def interval_coverage(preds: DataFrame, model_runs: DataFrame, q: float = 0.9, f
         "model_run_id", "horizon", "rows", "from_errors", "inside", safe_div("inside", "rows").alias("coverage"), "mean_width")
 
 
-def bias_factors(rows: DataFrame) -> DataFrame:
-    """Per model run and month: actual over predicted revenue of all targets up to that month, 1 if there is none.
+def known_at_anchor(rows: DataFrame, keys: list[str], **sums: Column) -> DataFrame:
+    """Sums over the rows whose target month was closed, per ``keys`` and month (``seq``) that is an anchor or target of any.
 
-    Rows are summed per month first, so the running sums are over months and not over predictions.
+    Rows are summed per month first, so the running sums are over months and not over
+    rows.  A month before any closed target has NULL sums.
     """
-    zero = F.lit(0).cast(MONEY)
-    by_month = rows.select("model_run_id", F.col("target_seq").alias("seq"), "y_true", "y_pred").unionByName(
-        rows.select("model_run_id", F.col("anchor_seq").alias("seq"), zero.alias("y_true"), zero.alias("y_pred"))).groupBy(
-        "model_run_id", "seq").agg(F.sum("y_true").alias("y"), F.sum("y_pred").alias("p"))
-    so_far = Window.partitionBy("model_run_id").orderBy("seq")
-    return by_month.select("model_run_id", "seq", F.coalesce(
-        safe_div(F.sum("y").over(so_far), F.sum("p").over(so_far)), F.lit(1.0)).alias("factor"))
+    targets = rows.groupBy(*keys, F.col("target_seq").alias("seq")).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    anchors = rows.select(*keys, F.col("anchor_seq").alias("seq")).distinct()
+    so_far = Window.partitionBy(*keys).orderBy("seq")
+    return anchors.join(targets, [*keys, "seq"], "full").select(*keys, "seq", *[F.sum(name).over(so_far).alias(name) for name in sums])
+
+
+def bias_factors(rows: DataFrame) -> DataFrame:
+    """Per model run and month: actual over predicted revenue of all targets up to that month, 1 if there is none."""
+    known = known_at_anchor(rows, ["model_run_id"], y=F.col("y_true"), p=F.col("y_pred"))
+    return known.select("model_run_id", "seq", F.coalesce(safe_div("y", "p"), F.lit(1.0)).alias("factor"))
 
 
 def bias_calibration(preds: DataFrame, model_runs: DataFrame) -> DataFrame:
@@ -101,3 +105,49 @@ def actuals_vintages(facts: DataFrame, days: DataFrame, months: DataFrame, asof_
                 F.count_if(F.col("revenue") != F.col("final")).alias("open_series"))
             .select("period", "age", "revenue_known", "revenue_final", safe_div("revenue_known", "revenue_final").alias("share"),
                     "open_series"))
+
+
+def blend_with_baseline(champion: DataFrame, actuals: DataFrame, season: int = 12) -> DataFrame:
+    """The champion's predictions blended with the actual a year before the target, by their errors known at each anchor.
+
+    Keeps predictions whose target month has an actual.  ``weight`` is the
+    champion's share: large where the baseline erred more on the series.
+    """
+    keys = ["unit_code", "category"]
+    revenue = actuals.select(F.col("unit").alias("unit_code"), "category", F.col("seq").alias("target_seq"), F.col("revenue").alias("y_true"))
+    last_year = revenue.withColumns({"target_seq": F.col("target_seq") + season}).withColumnRenamed("y_true", "naive")
+    rows = champion.withColumnRenamed("y_pred", "champion").join(revenue, [*keys, "target_seq"]).join(
+        last_year, [*keys, "target_seq"], "left")
+    both = F.col("champion").isNotNull() & F.col("naive").isNotNull()
+    off = lambda side: F.when(both, F.abs(F.col(side) - F.col("y_true")))
+    known = known_at_anchor(rows, keys, c=off("champion"), n=off("naive")).withColumnRenamed("seq", "anchor_seq")
+    # Both errors are means over the same rows, so their sums weigh alike.
+    weight = F.coalesce(safe_div("n", F.col("c") + F.col("n")), F.lit(0.5))
+    blend = F.coalesce(F.col("weight") * dbl("champion") + (1 - F.col("weight")) * dbl("naive"), dbl("champion"), dbl("naive"))
+    return rows.join(known, [*keys, "anchor_seq"]).withColumn("weight", weight).withColumn("blend", blend).drop("c", "n")
+
+
+def year_outlook(champion: DataFrame, actuals: DataFrame, budget: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
+    """Where a fiscal year seemed to land at each month before and in it: revenue booked so far plus forecast for the rest.
+
+    One row per anchor and unit, and one with unit ``__ALL__``.  A month without a
+    forecast counts with the actual of a year before, else 0.
+    """
+    keys = ["unit", "category"]
+    champion = champion.withColumnRenamed("unit_code", "unit")
+    months = lambda lo, hi: F.explode(F.sequence(F.lit(lo), F.lit(hi)))
+    grid = champion.select(*keys).distinct().select(*keys, months(first_seq, last_seq).alias("target_seq")).join(
+        actuals.select(*keys, F.col("seq").alias("target_seq"), "revenue"), [*keys, "target_seq"], "left").join(
+        actuals.select(*keys, (F.col("seq") + 12).alias("target_seq"), F.col("revenue").alias("year_before")), [*keys, "target_seq"], "left").join(
+        budget.select(*keys, F.col("seq").alias("target_seq"), "budget"), [*keys, "target_seq"], "left")
+    rows = grid.select("*", months(first_seq - 1, last_seq - 1).alias("anchor_seq")).join(
+        champion.select(*keys, "anchor_seq", "target_seq", "y_pred"), [*keys, "anchor_seq", "target_seq"], "left")
+    closed = F.col("target_seq") <= F.col("anchor_seq")
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    out = rows.groupingSets([["anchor_seq", "unit"], ["anchor_seq"]], "anchor_seq", "unit").agg(
+        total(F.when(closed, F.col("revenue"))).alias("booked"),
+        total(F.when(~closed, F.coalesce("y_pred", "year_before"))).alias("remaining"),
+        total("revenue").alias("final"), total("budget").alias("budget"))
+    outlook = (F.col("booked") + F.col("remaining")).cast(MONEY)
+    return out.select("anchor_seq", F.coalesce("unit", F.lit("__ALL__")).alias("unit"), "booked", "remaining", outlook.alias("outlook"),
+                      "final", "budget", ((outlook >= F.col("budget")) == (F.col("final") >= F.col("budget"))).alias("right_call"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.columns import MONEY
 from monthcast.operators import diagnostics, eligibility, hindsight, metrics, mix
+from monthcast.plans import modelling
 from monthcast.plans.context import Context
 from monthcast.plans.sql_common import with_ctes
+from monthcast.sources import sinks
 
 _COMPLETE_CTE = """
 complete AS (
@@ -204,3 +206,71 @@ split AS (
         QUALIFY row_number() OVER (PARTITION BY unit_code, category, anchor_seq ORDER BY prediction_id DESC) = 1) p
   JOIN history h ON h.unit = p.unit_code AND h.category = p.category AND h.asof_seq = p.anchor_seq
   WHERE p.y_pred IS NOT NULL)""")
+
+
+_LATEST_CTE = """
+latest AS (
+  SELECT * FROM champion_backtests
+  QUALIFY row_number() OVER (PARTITION BY unit_code, category, anchor_seq, horizon ORDER BY prediction_id DESC) = 1)"""
+
+
+def blended_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The champion blended with the seasonal baseline, registered and stored as a further candidate of the month's run."""
+    ctx = Context(spark, folder)
+    champion = metrics.latest_predictions(ctx.tables.champion_backtests)
+    rows = hindsight.blend_with_baseline(champion, ctx.actuals).checkpoint(eager=True)
+    [name] = modelling.DERIVED
+    run = modelling.model_run_id_for(ctx.run_id, name)
+    modelling.register_models(ctx, ctx.run_id, [name])
+    period = lambda which: F.broadcast(ctx.months.select(F.col("seq").alias(f"{which}_seq"), F.col("period").alias(f"{which}_period")))
+    none = F.lit(None).cast(MONEY)
+    stored = rows.join(period("anchor"), "anchor_seq").join(period("target"), "target_seq").select(
+        "unit_code", "category", "anchor_period", "anchor_seq", "horizon", "target_period", "target_seq", "y_true",
+        F.round("blend", 2).cast(MONEY).alias("y_pred"), none.alias("lo"), none.alias("hi"), F.lit(ctx.now).cast("timestamp_ntz").alias("created_at"))
+    sinks.replace_slice(stored, ctx.path("predictions"), {"model_run_id": run})
+    modelling.record_model_run_status(ctx, run, "SUCCEEDED")
+    return rows.select("unit_code", "category", "anchor_seq", "horizon", "y_true", "champion", "naive", "weight", "blend")
+
+
+BLENDED_BACKTEST_SQL = with_ctes(["months", "asof_m", "facts", "cube", "actuals"], """
+SELECT r.unit_code, r.category, r.anchor_seq, r.horizon, r.y_true, r.champion, r.naive,
+       coalesce(avg(abs(k.naive - k.y_true)) / nullif(avg(abs(k.champion - k.y_true)) + avg(abs(k.naive - k.y_true)), 0), 0.5) AS weight,
+       coalesce(weight * r.champion + (1 - weight) * r.naive, r.champion, r.naive) AS blend
+FROM paired r LEFT JOIN paired k ON k.unit_code = r.unit_code AND k.category = r.category AND k.target_seq <= r.anchor_seq
+     AND k.champion IS NOT NULL AND k.naive IS NOT NULL
+GROUP BY r.unit_code, r.category, r.anchor_seq, r.horizon, r.y_true, r.champion, r.naive
+""", _LATEST_CTE + """,
+paired AS (
+  SELECT l.unit_code, l.category, l.anchor_seq, l.horizon, l.target_seq, a.revenue AS y_true, l.y_pred AS champion, n.revenue AS naive
+  FROM latest l JOIN actuals a ON a.unit = l.unit_code AND a.category = l.category AND a.seq = l.target_seq
+  LEFT JOIN actuals n ON n.unit = l.unit_code AND n.category = l.category AND n.seq = l.target_seq - 12)""")
+
+
+def year_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How early the champion's forecasts told where the last closed fiscal year would land, against its budget."""
+    ctx = Context(spark, folder)
+    years = ctx.months.groupBy("fiscal_year").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    year = years.filter(F.col("last") <= ctx.asof.seq).orderBy(F.desc("last")).first()
+    champion = metrics.latest_predictions(ctx.tables.champion_backtests)
+    return hindsight.year_outlook(champion, ctx.actuals, ctx.budget, year["first"], year["last"]).select(
+        F.col("anchor_seq").cast("int"), "unit", "booked", "remaining", "outlook", "final", "budget", "right_call")
+
+
+YEAR_OUTLOOK_SQL = with_ctes(["months", "asof_m", "facts", "cube", "actuals", "budget"], """
+SELECT CAST(anchor_seq AS INTEGER) AS anchor_seq, coalesce(unit_code, '__ALL__') AS unit, CAST(coalesce(sum(booked), 0) AS DECIMAL(18,2)) AS booked,
+       CAST(coalesce(sum(ahead), 0) AS DECIMAL(18,2)) AS remaining,
+       CAST(coalesce(sum(booked), 0) + coalesce(sum(ahead), 0) AS DECIMAL(18,2)) AS outlook,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS final, CAST(coalesce(sum(budget), 0) AS DECIMAL(18,2)) AS budget,
+       (coalesce(sum(booked), 0) + coalesce(sum(ahead), 0) >= coalesce(sum(budget), 0)) = (coalesce(sum(revenue), 0) >= coalesce(sum(budget), 0))
+         AS right_call
+FROM (
+  SELECT s.unit_code, a.anchor_seq, t.revenue, b.budget, CASE WHEN m.target_seq <= a.anchor_seq THEN t.revenue END AS booked,
+         CASE WHEN m.target_seq > a.anchor_seq THEN coalesce(l.y_pred, p.revenue, 0) END AS ahead
+  FROM (SELECT DISTINCT unit_code, category FROM champion_backtests) s
+  CROSS JOIN range(72, 84) a(anchor_seq) CROSS JOIN range(73, 85) m(target_seq)
+  LEFT JOIN actuals t ON t.unit = s.unit_code AND t.category = s.category AND t.seq = m.target_seq
+  LEFT JOIN actuals p ON p.unit = s.unit_code AND p.category = s.category AND p.seq = m.target_seq - 12
+  LEFT JOIN budget b ON b.unit = s.unit_code AND b.category = s.category AND b.seq = m.target_seq
+  LEFT JOIN latest l ON l.unit_code = s.unit_code AND l.category = s.category AND l.anchor_seq = a.anchor_seq AND l.target_seq = m.target_seq)
+GROUP BY GROUPING SETS ((anchor_seq, unit_code), (anchor_seq))
+""", _LATEST_CTE)

@@ -30,6 +30,8 @@ CANDIDATES = {
     "RIDGE_LOG": ("ridge", "lags_rolls_calendar_budget", {"target_transform": "signed_log1p", "alpha": 1.0}),
     "ROLLING_MEAN_12": ("rolling_mean", "lags_rolls_calendar_budget", {"window": 12}),
 }
+# Candidates made from other models' predictions; they are registered when they are built.
+DERIVED = {"BLEND_NAIVE": ("blend", "champion_and_seasonal_naive", {"weights": "errors_known_at_anchor"})}
 DEFAULT_EXPERIMENT = "monthly_global_backtest"
 
 _TS = ["months", "asof_m", "facts", "cube", "unit_monthly", "cfg", "stats", "excl", "elig", "eligible",
@@ -158,8 +160,9 @@ def register_models(ctx: Context, run_id: str, candidates: list[str], experiment
     path = ctx.path("model_registry")
     if sinks.read_table(spark, path) is None:
         sinks.overwrite_current(ctx.model_runs.withColumn("experiment_id", F.lit(None).cast("string")), path)
-    rows = [(model_run_id_for(run_id, c), run_id, ctx.asof.period, c, "GLOBAL", CANDIDATES[c][0],
-             CANDIDATES[c][1], json.dumps(CANDIDATES[c][2], sort_keys=True), "STARTED", 12, now, None, experiment)
+    known = CANDIDATES | DERIVED
+    rows = [(model_run_id_for(run_id, c), run_id, ctx.asof.period, c, "GLOBAL", known[c][0],
+             known[c][1], json.dumps(known[c][2], sort_keys=True), "STARTED", 12, now, None, experiment)
             for c in candidates]
     new = spark.createDataFrame(rows, (
         "model_run_id string, run_id string, asof_period int, candidate string, scope string, family string, "

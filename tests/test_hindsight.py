@@ -20,6 +20,8 @@ CASES = [
     ("eligibility_history", hindsight.ELIGIBILITY_HISTORY_SQL),
     ("segment_mix_history", hindsight.SEGMENT_MIX_HISTORY_SQL),
     ("segment_backtest_accuracy", hindsight.SEGMENT_BACKTEST_ACCURACY_SQL),
+    ("blended_backtest", hindsight.BLENDED_BACKTEST_SQL),
+    ("year_outlook", hindsight.YEAR_OUTLOOK_SQL),
 ]
 
 
@@ -96,3 +98,15 @@ def test_the_latest_month_equals_the_current_run(spark, sf001):
     verdicts = hindsight.eligibility_history(spark, sf001).filter(F.col("asof_seq") == ctx.asof.seq).select("unit", "is_eligible", "reasons")
     current = ctx.eligibility.select(*verdicts.columns)
     assert verdicts.exceptAll(current).count() == current.exceptAll(verdicts).count() == 0
+
+
+def test_a_blend_leans_on_the_side_that_erred_less(spark):
+    # Made-up series: revenue 100 a month; the champion errs by 30 and last year's month by 10, until month 15.
+    money = lambda df, c: df.withColumn(c, F.col(c).cast("decimal(18,2)"))
+    actuals = spark.createDataFrame([("1", "A", seq, 90.0 if seq < 8 else 100.0) for seq in range(1, 20)],
+                                    "unit string, category string, seq int, revenue double")
+    preds = spark.createDataFrame([("1", "A", a, 1, a + 1, None if a == 17 else 130.0) for a in range(12, 19)],
+                                  "unit_code string, category string, anchor_seq int, horizon int, target_seq int, y_pred double")
+    got = {r.anchor_seq: (r.weight, r.blend) for r in ops.blend_with_baseline(money(preds, "y_pred"), money(actuals, "revenue")).collect()}
+    assert got[12] == (0.5, 110) and got[13] == got[14] == (0.25, 100)
+    assert got[17] == (pytest.approx(10 / 40), 90)
