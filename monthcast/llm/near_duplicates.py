@@ -327,9 +327,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest doc_id reachable over links, itself included) and ``kept``
     (true for that document).  Null, empty and blank texts have no shingles and
-    are linked with nothing.  ``doc_id`` must be unique and not null; other
-    columns are ignored.
+    are linked with nothing.  ``doc_id`` must be unique; rows without one have no
+    result, and other columns are ignored.
     """
+    docs = docs.where("doc_id is not null")
     all_sets = stored(sketches(docs, k), "sketches")
     classes = (all_sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min(F.struct("doc_id", "sketch")).alias("least"), F.count("*").alias("copies"))

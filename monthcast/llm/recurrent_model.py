@@ -341,9 +341,10 @@ def document_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (log10 probability from smoothed
     word counts) and ``score`` (from the recurrent model).  Words are runs
     without white space, A-Z as a-z.  A null or empty text has the end token
-    alone.  ``doc_id`` must be unique and not null.
+    alone.  ``doc_id`` must be unique; rows without one have no result and teach
+    nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.col(learn_from).alias("learn"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.col(learn_from).alias("learn"))
     training = docs.where("learn")
     counts = stored(word_counts(training), "counts")
     ends = training.count()

@@ -110,7 +110,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of vectors that are neither null, empty nor zero and have finite components."""
     values = F.col("embedding").cast("array<double>")
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    return vectors.select(F.col("vec_id").cast("long"), values.alias("embedding")).where(
+    return vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), values.alias("embedding")).where(
         F.forall("embedding", fine) & F.exists("embedding", lambda x: x != 0))
 
 
@@ -198,8 +198,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     Euclidean distance in double precision; a query is not its own neighbour,
     and ties go to the smaller vec_id.  Vectors that are null, empty, zero or
-    not finite take no part.  All vectors have the same length; ``vec_id`` is
-    unique and not null.
+    not finite take no part, nor do rows without a vec_id; a repeated row counts
+    once.  All vectors have the same length, and one vec_id has one vector.
     """
     spark = vectors.sparkSession
     flagged = vectors.where(is_query).select(F.col("vec_id").cast("long"))
@@ -253,17 +253,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
                     [*own.columns, pa.array(list(leaves), pa.int32()), pa.array(list(leaves.values()), pa.list_(pa.int64()))],
                     names=["vec_id", "embedding", "shelf", "leaves"])
 
-    # Very many queries come in several turns, each to its own copy of the shelves.
-    turns = F.lit(-(-asked // SHELF) or 1)
-    visits = (queries.mapInArrow(visit, "vec_id long, embedding array<double>, shelf int, leaves array<long>")
-              .withColumn("turn", F.pmod(F.xxhash64("vec_id"), turns).cast("int")))
+    visits = stored(queries.mapInArrow(visit, "vec_id long, embedding array<double>, shelf int, leaves array<long>"), "visits")
+    # A shelf that very many queries visit has several copies, each for some of them; one that none visits is left out.
+    copies = visits.groupBy("shelf").agg(F.ceil(F.count("*") / SHELF).cast("int").alias("copies"))
+    visits = visits.join(copies, "shelf").withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.col("copies")).cast("int")).drop("copies")
     layout = spark.createDataFrame([(leaf, own.start, len(own)) for leaf, own in places.items()], "leaf long, first int, parts int")
     held = (index.join(F.broadcast(layout), "leaf")
             .withColumn("shelf", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int"))
-            .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1))))
+            .join(copies.toDF("shelf", "needed"), "shelf").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("needed") - 1)))
+            .drop("needed"))
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         found = [nearest_in(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), k)]
+        asking, there = asking.drop_duplicates("vec_id"), there.drop_duplicates("vec_id")
         for leaf, own in there.groupby("leaf"):
             here = asking[[leaf in leaves for leaves in asking["leaves"]]]
             if len(here):

@@ -95,7 +95,8 @@ def _records(page_id: int, url: str | None, payload: memoryview, digest: str, re
 def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` to gzipped archives in a new ``folder``.
 
-    ``page_id`` must be unique and not null; other columns are ignored.
+    ``page_id`` must be unique.  Rows without one cannot be named and are left out;
+    other columns are ignored.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> N
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()).cast(pa.string())], names=["value"])
 
-    rows = with_originals(pages).select("page_id", "url", "payload", "digest", "refers_to")
+    rows = with_originals(pages.where("page_id is not null")).select("page_id", "url", "payload", "digest", "refers_to")
     rows.mapInArrow(records, "value string").write.option("lineSep", _GAP).option("compression", "gzip").option(
         "maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 

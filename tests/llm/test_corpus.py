@@ -243,6 +243,31 @@ def test_archives_are_read_back(spark, monkeypatch):
         assert got[i] == (len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 2) if i == 1 else ("response", None)))
 
 
+def test_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (None, "one two three"), (2, None)], "doc_id long, text string")
+    assert by_id(near_duplicates(docs, k=3, percent=85)) == {1: (1, 1, True), 2: (0, 2, True)}
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 3
+    assert set(by_id(recurrent_model.document_scores(docs.withColumn("learn", docs.text.isNotNull()), "learn"))) == {1, 2}
+    pages = docs.selectExpr("doc_id as page_id", "text as html", "text as url")
+    assert set(by_id(web_archives.archived(pages))) == {1, 2}
+
+
+def test_shelves_are_copied_only_for_crowds_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "SHELF", 40)
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(300, 3))
+    rows = [(i, p.tolist(), True) for i, p in enumerate(points)]
+    rows += [rows[5], (None, [1.0, 0.0, 0.0], True)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, is_query boolean")
+    got = nearest_neighbours(frame, "is_query", k=3).toPandas()
+    assert len(got) == 900 and not got.duplicated(["query_id", "vec_id"]).any()
+    far = np.linalg.norm(points[:, None] - points, axis=2)
+    np.fill_diagonal(far, np.inf)
+    true = np.argsort(far, axis=1)[:, :3]
+    found = got.groupby("query_id")["vec_id"].apply(set)
+    assert np.mean([len(found[i] & set(true[i])) / 3 for i in range(300)]) > 0.9
+
+
 def test_bucket_lengths_and_batches(spark):
     histogram = {3: 5, 4: 1, 9: 2, 10: 7}
     assert length_buckets.best_lengths(histogram, 2) == [4, 10]
