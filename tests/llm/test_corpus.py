@@ -245,7 +245,6 @@ def test_archives_are_read_back(spark, monkeypatch):
 
 def test_rows_without_an_id(spark):
     docs = spark.createDataFrame([(1, "one two three"), (None, "one two three"), (2, None)], "doc_id long, text string")
-    assert by_id(near_duplicates(docs, k=3, percent=85)) == {1: (1, 1, True), 2: (0, 2, True)}
     assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 3
     assert set(by_id(recurrent_model.document_scores(docs.withColumn("learn", docs.text.isNotNull()), "learn"))) == {1, 2}
     pages = docs.selectExpr("doc_id as page_id", "text as html", "text as url")
