@@ -66,13 +66,13 @@ def test_log_ridge_stays_near_the_range_it_learned_from(made_up):
     assert max(values) == pytest.approx(high, abs=0.01)
 
 
-def test_boosted_trees_are_not_far_behind_the_baseline(spark, sf001):
-    trees = modelling.backtest_gbt_global(spark, sf001)
-    naive = modelling.backtest_seasonal_naive(spark, sf001).select("unit", "category", "anchor_seq", "horizon", F.col("y_pred").alias("naive"))
+def test_boosted_trees_are_not_far_behind_the_baseline(spark, sf0001):
+    trees = modelling.backtest_gbt_global(spark, sf0001)
+    naive = modelling.backtest_seasonal_naive(spark, sf0001).select("unit", "category", "anchor_seq", "horizon", F.col("y_pred").alias("naive"))
     both = trees.join(naive, ["unit", "category", "anchor_seq", "horizon"])
     assert both.count() == trees.count() == naive.count()
     wape = lambda p: F.sum(F.abs(F.col(p) - F.col("y_true"))) / F.sum(F.abs("y_true"))
     own, baseline = both.agg(wape("y_pred").cast("double"), wape("naive").cast("double")).first()
     assert own <= 1.1 * baseline
-    run = modelling.model_run_id_for(Context(spark, sf001).run_id, "GBR_OHE")
-    assert sinks.read_slice(spark, Context(spark, sf001).path("predictions"), {"model_run_id": run}).count() == trees.count()
+    run = modelling.model_run_id_for(Context(spark, sf0001).run_id, "GBR_OHE")
+    assert sinks.read_slice(spark, Context(spark, sf0001).path("predictions"), {"model_run_id": run}).count() == trees.count()
