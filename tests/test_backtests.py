@@ -76,3 +76,18 @@ def test_boosted_trees_are_not_far_behind_the_baseline(spark, sf0001):
     assert own <= 1.1 * baseline
     run = modelling.model_run_id_for(Context(spark, sf0001).run_id, "GBR_OHE")
     assert sinks.read_slice(spark, Context(spark, sf0001).path("predictions"), {"model_run_id": run}).count() == trees.count()
+
+
+def test_ridge_solves_each_fold_exactly(made_up):
+    """All folds come from shared sums; each equals a ridge solved on its own encoded rows."""
+    got = bt.backtest_model(made_up, FOLDS, bt.ridge_raw_fit_predict(alpha=2.0), "run").toPandas()
+    rows, names = model_inputs(made_up).toPandas().astype({"y": float}), feature_columns(True, with_time=False)
+    for fold in FOLDS:
+        train, test = rows[rows["target_seq"] <= fold], rows[rows["anchor_seq"] == fold]
+        mean, sd = train[names].mean(), train[names].std()
+        encode = lambda r: np.column_stack([np.ones(len(r)), (r[names] - mean) / sd, *[r[k] == v for k in ("unit", "category") for v in train[k].unique()]]).astype(float)
+        x = encode(train)
+        weights = np.linalg.solve(x.T @ x + 2.0 * np.diag([0.0, *[1.0] * (x.shape[1] - 1)]), x.T @ train["y"])
+        want = dict(zip(test["unit"], encode(test) @ weights, strict=True))
+        own = got[got["anchor_seq"] == fold]
+        assert {u: float(p) for u, p in zip(own["unit_code"], own["y_pred"], strict=True)} == pytest.approx(want, abs=0.02)
