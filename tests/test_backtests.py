@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.columns import signed_exp, signed_log
 from monthcast.operators import backtest as bt
+from monthcast.operators import boosting
 from monthcast.operators.features import NUMERIC_FEATURES, feature_columns, model_inputs
 from monthcast.plans import modelling
 from monthcast.plans.context import Context
@@ -66,6 +67,31 @@ def test_log_ridge_stays_near_the_range_it_learned_from(made_up):
     assert max(values) == pytest.approx(high, abs=0.01)
 
 
+
+def test_boosted_folds_grow_together_and_know_only_their_past(spark, made_up):
+    fit, jobs, found = bt.gbt_fit_predict(max_iter=4, max_depth=3), [], []
+    for folds in (FOLDS[:1], FOLDS):
+        spark.sparkContext.setJobGroup(f"boosting {folds}", "")
+        found.append({r.unit_code: r.y_pred for r in bt.backtest_model(made_up, folds, fit, "run").filter(F.col("anchor_seq") == FOLDS[0]).collect()})
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {folds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A later fold takes no jobs of its own, and changes nothing for the earlier one.
+    assert abs(jobs[1] - jobs[0]) <= 3 and jobs[0] > 4 * 2
+    assert found[0] == found[1] and set(found[0]) == {"A", "B", "NEW"} and found[0]["B"] > found[0]["A"]
+
+
+def test_splits_are_the_best_of_all():
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 8, (3, 500)).astype(np.uint8), rng.normal(size=500)
+    y += 2 * (x[1] > 4)
+    sums = np.stack([[np.bincount(v, w, 8) for v in x] for w in (np.ones(500), y)])
+    feature, end, gain, left, right = (v[0] for v in boosting.best_splits(sums, 8, 1))
+    loss = {(f, c): sum(((s - s.mean()) ** 2).sum() for s in (y[x[f] <= c], y[x[f] > c])) for f in range(3) for c in range(7)}
+    assert (feature, end) == min(loss, key=loss.get) == (1, 4)
+    assert gain == pytest.approx(((y - y.mean()) ** 2).sum() - loss[1, 4])
+    assert (left, right) == pytest.approx((y[x[1] <= 4].mean(), y[x[1] > 4].mean()))
+
+
 def test_boosted_trees_are_not_far_behind_the_baseline(spark, sf0001):
     trees = modelling.backtest_gbt_global(spark, sf0001)
     naive = modelling.backtest_seasonal_naive(spark, sf0001).select("unit", "category", "anchor_seq", "horizon", F.col("y_pred").alias("naive"))
