@@ -304,7 +304,8 @@ def build_report_mart(ctx: Context, model_runs: list[str] | None = None) -> Data
     rows = reports.report_mart(preds, ctx.mix, ctx.tables.unit_names).checkpoint(eager=True)
     sinks.replace_slices(rows, ctx.path("report_mart"), "model_run_id")
     stored = sinks.read_table(ctx.spark, ctx.path("report_mart")).withColumn("model_run_id", F.col("model_run_id").cast("string"))
-    return stored.join(rows.select("model_run_id").distinct(), "model_run_id", "left_semi").select(*MART_COLUMNS)
+    # The runs are few: sent to every task, they leave the mart's rows where they are.
+    return stored.join(F.broadcast(rows.select("model_run_id").distinct()), "model_run_id", "left_semi").select(*MART_COLUMNS)
 
 
 def forecast_report_mart(spark: SparkSession, folder: str, model_runs: list[str] | None = None) -> DataFrame:

@@ -72,7 +72,10 @@ def test_forecast_revisions_count_a_copied_row_once(spark):
 
 def test_report_mart_adds_up_and_is_replaced_by_run(spark, sf0001):
     ctx = Context(spark, sf0001)
-    first = rep.build_report_mart(ctx).checkpoint()
+    built = rep.build_report_mart(ctx)
+    # Reading the mart moves none of its rows: a run can hold more of them than one task should.
+    assert "SortMergeJoin" not in built._jdf.queryExecution().executedPlan().toString()
+    first = built.checkpoint()
     rows, runs = first.count(), [r[0] for r in first.select("model_run_id").distinct().collect()]
     key = ["model_run_id", "unit_code", "category", "anchor_seq", "horizon"]
     whole = ctx.predictions.distinct().groupBy(*key).agg(F.sum("y_pred").alias("whole"), F.count("*").alias("copies"))
