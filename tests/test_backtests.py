@@ -47,6 +47,13 @@ def test_encoder_is_fitted_on_each_folds_past(made_up):
         assert len({tuple(c) for c in codes.values()}) == 3 and seen <= 3
 
 
+def test_encoded_rows_do_not_grow_with_the_number_of_units(spark, sf001):
+    rows = modelling.encoded_features(spark, sf001).filter("fold_anchor = 83").collect()
+    units, numbers = {r.unit for r in rows}, len(feature_columns())
+    assert len(units) > 5 and all(r.features.numNonzeros() <= numbers + 2 and len(r.features) > numbers + len(units) for r in rows)
+    assert len({tuple(r.features.toArray()[numbers:]) for r in rows}) == len({(r.unit, r.category) for r in rows})
+
+
 @pytest.mark.parametrize("fit", [bt.ridge_log_fit_predict(), bt.ridge_raw_fit_predict()])
 def test_ridge_predicts_every_row_of_every_fold(made_up, fit):
     got = bt.backtest_model(made_up, FOLDS, fit, "run").toPandas()
