@@ -124,6 +124,15 @@ def test_toxicity_learns_an_invented_insult(spark):
     assert fit(all_, all_.select("doc_id", "toxic").limit(0)) is None
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Each made-up word occurs in three texts only, so a model that left texts out would not know many of them."""
+    rows = [(i, f"some {hashlib.sha256(b'%d' % (i // 3)).hexdigest()[:9]} text", "en", i // 3 % 2) for i in range(24_000)]
+    all_ = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    docs = all_.drop("toxic")
+    got = toxicity(docs, fit(docs, all_.select("doc_id", "toxic"))).select("doc_id", "toxic").toPandas().set_index("doc_id")["toxic"]
+    assert sum(got[i] == bool(toxic) for i, _, _, toxic in rows) / len(rows) > 0.95
+
+
 def test_language_model_base_and_probabilities(spark):
     docs = documents(spark).selectExpr("doc_id", "text", "doc_id % 4 != 1 as learn")
     tokens = [words(t) + [None] for t in TEXTS]
