@@ -124,3 +124,21 @@ def test_ridge_solves_each_fold_exactly(made_up):
         want = dict(zip(test["unit"], encode(test) @ weights, strict=True))
         own = got[got["anchor_seq"] == fold]
         assert {u: float(p) for u, p in zip(own["unit_code"], own["y_pred"], strict=True)} == pytest.approx(want, abs=0.02)
+
+
+def test_inputs_that_follow_from_each_other_are_summed_once():
+    rng = np.random.default_rng(3)
+    month, folds, n, bins = rng.integers(0, 12, 4000), 2, 4000, 16
+    x = np.stack([rng.integers(0, bins, n), month, month // 3, month % 3, *[month % 5 == i for i in range(5)], *rng.integers(0, bins, (folds, n))]).astype(np.uint8)
+    codes, members = boosting.joined(x[:9], bins)
+    assert len(codes) == 2 and sorted(i for m in members for i in m) == list(range(9))
+    target, settings = rng.normal(size=n).astype(np.float32), boosting.Settings()
+    block = boosting.Block(1, 9, x, codes, members, target, np.array([2500, n]), np.zeros((folds, n), np.float32))
+    tree = boosting.Tree([(rng.integers(0, 10, 1 << level), rng.integers(0, bins + 1, 1 << level)) for level in range(6)])
+    for fold, sums in block.sums([(0, settings), (1, settings)], {0: tree, 1: tree}, 0, 42, bins):
+        own, y = x[[*range(9), 9 + fold], :block.ends[fold]], target[:block.ends[fold]]
+        node = np.zeros(len(y), int)
+        for features, cuts in tree.levels:
+            node = 2 * node + (own[features[node], np.arange(len(y))] > cuts[node])
+        want = np.stack([[np.bincount(node * bins + v, w, bins << 6) for v in own] for w in (np.ones(len(y)), y)])
+        assert (sums[0] == want[0]).all() and sums[1] == pytest.approx(want[1], abs=1e-4)
