@@ -26,6 +26,14 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def sf001(sf001, tmp_path_factory) -> str:
+    """The tables under a path of their own, so that the registry holds no model that another module registered."""
+    link = tmp_path_factory.mktemp("modelling") / "sf0.01"
+    link.symlink_to(sf001, target_is_directory=True)
+    return str(link)
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, sql):
     assert_matches(getattr(mdl, name)(spark, sf001), sf001, sql)
